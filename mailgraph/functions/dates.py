@@ -91,3 +91,9 @@ def rfc_date_parts(col: Column) -> dict[str, Column]:
     )
     utc = F.try_make_timestamp_ltz(year, month, day, hour, minute, second, tz)
     return {"date": wall, "date_utc": F.when(wall.isNotNull(), utc), "month": month_key(wall)}
+
+
+def iso_utc_instant(col: Column) -> Column:
+    """The stored ``YYYY-MM-DDTHH:MM:SSZ`` text read as a UTC instant (``timestamp``)."""
+    parts = [F.regexp_extract(col, _ISO, i).cast("int") for i in range(1, 7)]
+    return F.when(col.rlike(_ISO), F.try_make_timestamp_ltz(*parts, F.lit("UTC")))
