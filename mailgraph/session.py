@@ -9,6 +9,7 @@ only a local session without that setting gets a fresh private folder.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 import tempfile
 import uuid
 
@@ -89,3 +90,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the duration of a block, then restore the caller's values."""
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# Fixed-shape iterative loops (one co-partitioned join and one sum per
+# round) gain nothing from adaptive re-planning, which adds latency to every
+# one of their many small stages.
+ITERATIVE_LOOP_CONF = {"spark.sql.adaptive.enabled": "false"}
