@@ -36,3 +36,34 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
         .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
         .drop("_pid", "_local", "_off")
     )
+
+
+def grouped_rank(
+    df: DataFrame, group: str, order: Sequence[Column], name: str = "rank", partitions: int | None = None
+) -> DataFrame:
+    """Add a 1-based position within each ``group`` value in the order ``order``.
+
+    Like ``global_rank`` but per group: rows are range-partitioned by
+    (group, order), so one large group is spread over several tasks; each
+    row is shifted by the counts of its group in earlier partitions. The
+    offset table has at most (partitions × groups) rows.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group).asc(), *order]
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
+    local = materialize(local, new_scratch(spark, "grouped-rank"))
+    counts = local.groupBy("_pid", group).agg(F.max("_local").alias("_n"))
+    offsets = counts.select(
+        "_pid", group,
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    return (
+        local.join(offsets, ["_pid", group])
+        .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
+        .drop("_pid", "_local", "_off")
+    )
