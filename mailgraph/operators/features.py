@@ -75,3 +75,16 @@ def training_windows(messages: DataFrame, prior: int = 3) -> DataFrame:
         .join(senders.withColumnRenamed("month", "train_month"), "train_month", "left")
         .select("month", "train_month", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
     )
+
+
+def attach_metrics(features: DataFrame, metrics: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Monthly sender features with all-time node metrics; 0 where a sender has none.
+
+    People who only receive mail have no feature row and so get no row.
+    """
+    m = metrics.select("node_id", *columns)
+    out = features.join(m, "node_id", "left")
+    return out.select(
+        *features.columns,
+        *[F.coalesce(F.col(c), F.lit(0).cast(metrics.schema[c].dataType)).alias(c) for c in columns],
+    )
