@@ -145,3 +145,6 @@ SENDER_ROLES_SQL = """
 SELECT node_id, indegree, outdegree,
        CASE WHEN outdegree > indegree THEN 'broadcaster' WHEN outdegree < indegree THEN 'receiver' ELSE 'balanced' END AS role
 FROM (""" + NODE_DEGREES_SQL + ")"
+
+
+STREAM_EDGES_SQL = GRAPH_SQL_PREFIX + "SELECT source, target, weight, first_seen, last_seen FROM edges"
