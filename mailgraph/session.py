@@ -92,6 +92,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin a frame read straight from storage over the cluster's cores when it has fewer splits than cores.
+
+    CPU-heavy per-row work (MIME parsing) runs in the tasks of the stage that
+    reads the rows. A small table stored as one Parquet row group is one
+    task, so that work would run on one core. Large inputs already come in
+    many splits and are returned unchanged, without the extra shuffle. For a
+    plain scan, asking for the split count runs no job; do not call this on
+    a frame that already contains a shuffle (adaptive execution would run
+    that shuffle just to count its partitions).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Apply SQL settings for the duration of a block, then restore the caller's values."""
