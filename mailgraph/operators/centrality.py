@@ -109,6 +109,11 @@ def _iterate(spark, y, step, normalised, scratch, tol, max_iter, rounds_per_cut)
     return y
 
 
+# Adjacency tables up to this many directed rows (two longs each, about
+# 16 bytes a row before hashing) are broadcast to the breadth-first search.
+ADJACENCY_BROADCAST_LIMIT = 5_000_000
+
+
 def degree_ordered_edges(edges: DataFrame) -> DataFrame:
     """Undirected loop-free edges oriented from the lower to the higher (degree, id).
 
@@ -212,10 +217,16 @@ def betweenness(
     if n <= 2 or k == 0:
         return ids.select("node_id", F.lit(0.0).alias("betweenness"))
     batches = max(1, -(-k // batch_size))
+    adj_rows = adj.count()
     dep = None
     for b in range(batches):
         batch = src_all.where(F.pmod(F.xxhash64("s"), F.lit(batches)) == b)
-        part = spark.read.parquet(_brandes_batch(batch, adj, f"{scratch}/batch-{b}"))
+        if adj_rows <= ADJACENCY_BROADCAST_LIMIT:
+            with session_conf(spark, ITERATIVE_LOOP_CONF):
+                path = _brandes_batch_local(batch, adj, f"{scratch}/batch-{b}")
+        else:
+            path = _brandes_batch(batch, adj, f"{scratch}/batch-{b}")
+        part = spark.read.parquet(path)
         dep = part if dep is None else dep.unionByName(part)
     total = dep.groupBy("vid").agg(F.sum("delta").alias("dsum"))
     scale = 1.0 / ((n - 1) * (n - 2))
@@ -269,3 +280,65 @@ def _brandes_batch(batch: DataFrame, adj: DataFrame, scratch: str) -> str:
         union = part if union is None else union.unionByName(part)
     union.groupBy("vid").agg(F.sum("delta").alias("delta")).write.mode("overwrite").parquet(out)
     return out
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint that keeps the frame's partitioning and computes it once.
+
+    The rows are persisted first, so the checkpoint write reads them back
+    instead of recomputing the plan; the cache is dropped once the
+    checkpoint files exist.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out
+
+
+def _brandes_batch_local(batch: DataFrame, adj: DataFrame, scratch: str) -> str:
+    """Dependencies of one source batch with a broadcast adjacency; writes (vid, delta) and returns its path.
+
+    The state rows stay hash-partitioned by source from start to end: the
+    neighbour join reads the broadcast adjacency, the sum per (source, node)
+    and the anti-joins against the last two levels are all keyed by a
+    superset of the source, so no level moves state over the network. Each
+    level is cut with a reliable ``checkpoint()`` (written to the shared
+    checkpoint folder), which keeps that partitioning for the next level.
+    Only the final sum per node shuffles.
+    """
+    spark = batch.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    level = _cut(batch.select("s", F.col("s").alias("node"), F.lit(1.0).alias("sigma")).repartition(parts, "s"))
+    levels = [level]
+    nbrs = F.broadcast(adj.select(F.col("u").alias("node"), F.col("v").alias("next")))
+    while True:
+        reached = (
+            levels[-1].join(nbrs, "node")
+            .groupBy("s", F.col("next").alias("node"))
+            .agg(F.sum("sigma").alias("sigma"))
+        )
+        fresh = reached.join(levels[-1].select("s", "node"), ["s", "node"], "left_anti")
+        if len(levels) > 1:
+            fresh = fresh.join(levels[-2].select("s", "node"), ["s", "node"], "left_anti")
+        fresh = _cut(fresh)
+        if not fresh.take(1):
+            break
+        levels.append(fresh)
+    below = levels[-1].withColumn("delta", F.lit(0.0))
+    deltas = [below]
+    back = F.broadcast(adj.select(F.col("u").alias("w"), F.col("v").alias("node")))
+    for d in range(len(levels) - 2, 0, -1):
+        coef = below.select("s", F.col("node").alias("w"), ((1.0 + F.col("delta")) / F.col("sigma")).alias("c"))
+        pulled = coef.join(back, "w").groupBy("s", "node").agg(F.sum("c").alias("c"))
+        below = _cut(
+            levels[d].join(pulled, ["s", "node"], "left")
+            .select("s", "node", "sigma", (F.col("sigma") * F.coalesce(F.col("c"), F.lit(0.0))).alias("delta"))
+        )
+        deltas.append(below)
+    out = f"{scratch}/dependencies"
+    union = None
+    for t in deltas:
+        part = t.select(F.col("node").alias("vid"), "delta")
+        union = part if union is None else union.unionByName(part)
+    union.groupBy("vid").agg(F.sum("delta").alias("delta")).write.mode("overwrite").parquet(out)
+    return out
