@@ -44,7 +44,11 @@ def pagerank(
     Each round's sum per target leaves the new values hash-partitioned by
     node in the same layout, so the next round's join moves no edges: only
     partial sums cross the network, once per round. Nothing is broadcast, so
-    the per-round traffic does not grow with the executor count.
+    the per-round traffic does not grow with the executor count. Sources
+    with more than m / partitions out-edges are salted: their edges are
+    spread over all partitions by target and their values are copied to
+    each bucket, which costs one shuffle of the value vector per round but
+    keeps every task near m / partitions edges.
 
     Stops when the L1 change of the normalised vector over a cut falls below
     ``tol`` (an absolute bound that does not loosen as the graph grows), or
@@ -57,20 +61,41 @@ def pagerank(
     n = node_ids.count()
     if n == 0:
         return node_ids.select("node_id", F.lit(0.0).alias("pagerank"))
-    out_w = edges.groupBy(F.col("source").alias("src")).agg(F.sum("weight").cast("double").alias("W"))
+    out_w = materialize(
+        edges.groupBy(F.col("source").alias("src")).agg(
+            F.sum("weight").cast("double").alias("W"), F.count(F.lit(1)).alias("out_edges")
+        ),
+        f"{scratch}/out-weights",
+    )
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A source with more than m / parts out-edges would make its partition
+    # the straggler of every round (a mass sender can hold a third of all
+    # edges). At most ``parts`` sources can pass that bar, so the hot list
+    # is bounded by the partition count whatever the data size.
+    m = out_w.agg(F.sum("out_edges")).first()[0] or 0
+    hot = [r["src"] for r in out_w.where(F.col("out_edges") > max(1, m // parts)).select("src").collect()]
+    is_hot = F.col("src").isin(hot) if hot else F.lit(False)
     moves = edges.join(out_w, edges["source"] == out_w["src"]).select(
         "src", F.col("target").alias("dst"), (alpha * F.col("weight") / F.col("W")).alias("p")
     )
     selves = node_ids.select(F.col("node_id").alias("src"), F.col("node_id").alias("dst"), F.lit(0.0).alias("p"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    trans = materialize(moves.unionByName(selves), f"{scratch}/transitions")
-    trans = trans.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    # A hot source's edges are spread over ``parts`` salt buckets by target.
+    salted = moves.unionByName(selves).withColumn(
+        "salt", F.when(is_hot, F.pmod(F.xxhash64("dst"), F.lit(parts))).otherwise(F.lit(0)).cast("int")
+    )
+    trans = materialize(salted, f"{scratch}/transitions")
+    keys = ["src", "salt"] if hot else ["src"]
+    trans = trans.repartition(parts, *keys).persist(StorageLevel.MEMORY_AND_DISK)
     teleport = (1.0 - alpha) / n
+    fan = F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0))).cast("array<int>")
 
     def step(y: DataFrame) -> DataFrame:
         vec = y.select(F.col("node_id").alias("src"), "y")
+        if hot:
+            # Only the hot sources' values are copied, once per salt bucket.
+            vec = vec.select("src", "y", F.explode(fan).alias("salt"))
         return (
-            trans.join(vec, "src")
+            trans.join(vec, keys)
             .groupBy(F.col("dst").alias("node_id"))
             .agg((F.sum(F.col("p") * F.col("y")) + teleport).alias("y"))
         )
