@@ -26,10 +26,14 @@ def _modularity(pairs: DataFrame, assign: DataFrame, strength: DataFrame, m: flo
     """Q of an assignment; ``pairs`` are (a, b, w) with a <= b over the current level's nodes."""
     ca = assign.select(F.col("node").alias("a"), F.col("comm").alias("ca"))
     cb = assign.select(F.col("node").alias("b"), F.col("comm").alias("cb"))
-    inside = pairs.join(ca, "a").join(cb, "b").where(F.col("ca") == F.col("cb")).agg(F.sum("w").alias("i")).first()["i"] or 0.0
+    inside = pairs.join(ca, "a").join(cb, "b").where(F.col("ca") == F.col("cb")).agg(
+        F.lit("inside").alias("part"), F.sum("w").alias("v")
+    )
     tot = strength.join(assign, "node").groupBy("comm").agg(F.sum("k").alias("t"))
-    sq = tot.agg(F.sum(F.col("t") * F.col("t")).alias("s")).first()["s"] or 0.0
-    return inside / m - sq / (4.0 * m * m)
+    sq = tot.agg(F.lit("squares").alias("part"), F.sum(F.col("t") * F.col("t")).alias("v"))
+    # Both one-row sums come back in one job.
+    got = {r["part"]: (r["v"] or 0.0) for r in inside.unionByName(sq).collect()}
+    return got.get("inside", 0.0) / m - got.get("squares", 0.0) / (4.0 * m * m)
 
 
 def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratch: str, max_rounds: int, tol: float):
