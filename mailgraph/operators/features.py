@@ -88,3 +88,21 @@ def attach_metrics(features: DataFrame, metrics: DataFrame, columns: tuple[str,
         *features.columns,
         *[F.coalesce(F.col(c), F.lit(0).cast(metrics.schema[c].dataType)).alias(c) for c in columns],
     )
+
+
+def after_hours_share(messages: DataFrame, day_start: int = 8, day_end: int = 18) -> DataFrame:
+    """Per sender: dated messages, those sent after hours, and their share.
+
+    After hours means before ``day_start`` o'clock, from ``day_end`` o'clock
+    on, or on a Saturday or Sunday, on the sender's own wall clock (the
+    stored send time). One partially aggregated group-by: a mass sender's
+    rows combine map-side before the shuffle.
+    """
+    t = F.col("t")
+    late = (F.hour(t) < day_start) | (F.hour(t) >= day_end) | F.dayofweek(t).isin(1, 7)
+    return (
+        dated_senders(messages)
+        .groupBy(F.col("node_id").alias("sender"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("after_hours"))
+        .withColumn("share", F.col("after_hours") / F.col("messages"))
+    )

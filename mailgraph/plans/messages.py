@@ -89,3 +89,16 @@ SELECT m.month, w.month AS train_month, coalesce(s.rows, 0) AS rows
 FROM months m JOIN months w ON w.i BETWEEN m.i - 3 AND m.i
 LEFT JOIN senders s ON s.month = w.month
 """
+
+
+def after_hours_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sender's share of dated mail sent before 08:00, from 18:00 or at weekends."""
+    return features.after_hours_share(read_messages(spark, folder, ["date", "sender"]))
+
+
+AFTER_HOURS_SHARE_SQL = MESSAGES_SQL_PREFIX + """
+SELECT trim(sender) AS sender, count(*) AS messages,
+       count(*) FILTER (WHERE hour(t) < 8 OR hour(t) >= 18 OR dayofweek(t) IN (0, 6)) AS after_hours,
+       count(*) FILTER (WHERE hour(t) < 8 OR hour(t) >= 18 OR dayofweek(t) IN (0, 6))::DOUBLE / count(*) AS share
+FROM dated WHERE t IS NOT NULL AND trim(coalesce(sender, '')) <> '' GROUP BY 1
+"""
