@@ -9,6 +9,7 @@ from mailgraph.operators import centrality, sampling
 from mailgraph.operators.network import node_degrees
 from mailgraph.operators.quantiles import approx_quantile, exact_quantile
 from mailgraph.plans.graph_build import GRAPH_SQL_PREFIX, MailGraph, mail_graph
+from mailgraph.session import materialize, new_scratch, run_concurrently
 
 # Above these sizes the metrics job estimates betweenness from sampled sources.
 EXACT_BETWEENNESS_MAX_EDGES = 100_000
@@ -176,9 +177,17 @@ def node_metrics(g: MailGraph, exact: bool | None = None) -> DataFrame:
         e = g.edges.count()
         n = g.nodes.count()
         exact = e <= EXACT_BETWEENNESS_MAX_EDGES and n <= EXACT_BETWEENNESS_MAX_NODES
-    bc = centrality.betweenness(g.nodes, g.edges, sources=None if exact else pivots(g))
-    cc = centrality.clustering(g.nodes, g.edges)
-    pr = centrality.pagerank(g.nodes, g.edges)
+    spark = g.nodes.sparkSession
+
+    def stored(make, label):
+        # Each metric is computed and written by its own thread.
+        return lambda: materialize(make(), new_scratch(spark, label))
+
+    bc, cc, pr = run_concurrently(
+        stored(lambda: centrality.betweenness(g.nodes, g.edges, sources=None if exact else pivots(g)), "betweenness-out"),
+        stored(lambda: centrality.clustering(g.nodes, g.edges), "clustering-out"),
+        stored(lambda: centrality.pagerank(g.nodes, g.edges), "pagerank-out"),
+    )
     return (
         deg.join(bc, "node_id", "left").join(cc, "node_id", "left").join(pr, "node_id", "left")
         .fillna(0, ["betweenness", "clustering_coeff", "pagerank"])

@@ -17,7 +17,7 @@ from mailgraph.operators.isolation import isolation_scores
 from mailgraph.plans.centrality import influencers, node_metrics
 from mailgraph.plans.graph_build import MailGraph, graph_from_messages
 from mailgraph.plans.sentiment import scored_message_table
-from mailgraph.session import materialize, new_scratch
+from mailgraph.session import materialize, new_scratch, run_concurrently
 from mailgraph.sources.mail_store import read_messages, read_table
 
 ANOMALY_FEATURES = ["volume", "avg_sentiment", "indegree", "outdegree", "betweenness", "clustering_coeff", "pagerank"]
@@ -42,17 +42,31 @@ def monthly_insights(scored: DataFrame, g: MailGraph, metrics: DataFrame, seed:
     spark = scored.sparkSession
     feats = materialize(monthly_features(scored, metrics), new_scratch(spark, "features"))
     windows = feat_ops.training_windows(scored)
-    anomaly = isolation_scores(feats, windows, ANOMALY_FEATURES, seed=seed)
-    labels = dbscan_volume_sentiment(feats)
-    comms = community.communities(g.nodes, g.edges, seed=seed)
-    infl = influencers(metrics.select("node_id", "pagerank"))
-    base = materialize(
-        feats.join(anomaly, ["month", "node_id"]).join(labels, ["month", "node_id"])
-        .withColumn("label", (F.col("anomaly_score") < 0).cast("int")),
-        new_scratch(spark, "insight-base"),
+
+    def scored_base() -> DataFrame:
+        anomaly = isolation_scores(feats, windows, ANOMALY_FEATURES, seed=seed)
+        labels = dbscan_volume_sentiment(feats)
+        return materialize(
+            feats.join(anomaly, ["month", "node_id"]).join(labels, ["month", "node_id"])
+            .withColumn("label", (F.col("anomaly_score") < 0).cast("int")),
+            new_scratch(spark, "insight-base"),
+        )
+
+    def risks(base: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        # The carried-forward logistic model and the per-month trees are independent.
+        lr, gb = run_concurrently(
+            lambda: materialize(risk.logistic_risk(base, RISK_FEATURES), new_scratch(spark, "logistic-out")),
+            lambda: risk.boosted_risk(base, RISK_FEATURES, seed=seed),
+        )
+        return base, lr, gb
+
+    # Communities do not depend on the monthly rows, so they are found while
+    # the anomaly and risk models run.
+    comms, (base, lr, gb) = run_concurrently(
+        lambda: community.communities(g.nodes, g.edges, seed=seed),
+        lambda: risks(scored_base()),
     )
-    lr = risk.logistic_risk(base, RISK_FEATURES)
-    gb = risk.boosted_risk(base, RISK_FEATURES, seed=seed)
+    infl = influencers(metrics.select("node_id", "pagerank"))
     joined = base.join(lr, ["month", "node_id"]).join(gb, ["month", "node_id"])
     joined = reports.attach_community(joined, comms)
     joined = reports.flag_influencers(joined, infl)

@@ -9,9 +9,11 @@ only a local session without that setting gets a fresh private folder.
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 import tempfile
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,20 +111,52 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+_conf_lock = threading.Lock()
+# key -> [blocks currently holding it, the caller's value before the first]
+_conf_holders: dict[str, list] = {}
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
-    """Apply SQL settings for the duration of a block, then restore the caller's values."""
-    old = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
+    """Apply SQL settings for the duration of a block, then restore the caller's values.
+
+    Blocks may run at once on several driver threads (independent jobs are
+    submitted concurrently); the first block to take a key saves the
+    caller's value and the last one to leave restores it.
+    """
+    with _conf_lock:
+        for k, v in settings.items():
+            held = _conf_holders.get(k)
+            if held is None:
+                _conf_holders[k] = [1, spark.conf.get(k, None)]
+            else:
+                held[0] += 1
+            spark.conf.set(k, v)
     try:
         yield
     finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        with _conf_lock:
+            for k in settings:
+                held = _conf_holders[k]
+                held[0] -= 1
+                if held[0] == 0:
+                    del _conf_holders[k]
+                    if held[1] is None:
+                        spark.conf.unset(k)
+                    else:
+                        spark.conf.set(k, held[1])
+
+
+def run_concurrently(*jobs):
+    """Run independent driver-side job functions on threads and return their results in order.
+
+    Each function submits its own Spark jobs; Spark schedules the stages of
+    all of them side by side, which fills the cluster while iterative jobs
+    wait on their many small stages.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
 
 
 # Fixed-shape iterative loops (one co-partitioned join and one sum per
