@@ -133,3 +133,15 @@ def test_pagerank_family(spark, folder):
     bins = np.minimum(np.floor((values - lo) / ((hi - lo) / 20)).astype(int) + 1, 20)
     hist = sorted((r["bin"], r["nodes"]) for r in centrality.pagerank_histogram(spark, folder).collect())
     assert hist == sorted(collections.Counter(bins.tolist()).items())
+
+
+def test_approx_distinct_recipients_within_bounds(spark, folder):
+    from mailgraph.plans import network
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW mail_messages AS SELECT * FROM read_parquet('{folder}/mail_messages.parquet')")
+    exact = dict(con.execute(GRAPH_SQL_PREFIX + "SELECT source, count(DISTINCT target) FROM dlv GROUP BY 1").fetchall())
+    got = {r[0]: r[1] for r in network.approx_distinct_recipients(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= (0.05 * n if n >= 1000 else 2)
