@@ -37,15 +37,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Identical rows once. With ``columns``, project first so only they shuffle.
 
-    ``path`` identifies a stored row (rows equal in path are copies), so a
-    projection that keeps ``path`` deduplicates exactly like the full rows.
+    ``path`` identifies a stored row (rows equal in path are copies), so
+    keeping one row per path deduplicates exactly like comparing full rows,
+    while the shuffle is keyed, hashed and compared on the path alone rather
+    than on every column (message bodies included).
     """
     if columns is not None:
         cols = list(columns)
         if "path" not in cols:
             cols = ["path", *cols]
         df = df.select(*cols)
-    return df.distinct()
+    return df.dropDuplicates(["path"])
 
 
 def read_messages(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
