@@ -34,9 +34,8 @@ class Shingler:
         self.size = size
         self.hashes = _WordHashes()
 
-    def sequence(self, text: str | None) -> np.ndarray:
-        """The shingles in text order. A text with fewer words is one shingle, without words none."""
-        tokens = words(text)
+    def sequence(self, tokens: list[bytes]) -> np.ndarray:
+        """The shingles in order. Fewer words than a shingle has are one shingle, no words none."""
         if len(self.hashes) > MEMO_WORDS:
             self.hashes = _WordHashes()
         codes = np.fromiter(map(self.hashes.__getitem__, tokens), np.uint64, len(tokens))
@@ -51,4 +50,4 @@ class Shingler:
 
     def distinct(self, text: str | None) -> np.ndarray:
         """The text's set of shingles, sorted."""
-        return np.unique(self.sequence(text))
+        return np.unique(self.sequence(words(text)))
