@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailgraph.llm import near_copies, packing, quality, token_store, top_k, toxicity, transducer, vector_links
+from mailgraph.llm import language_model, license_scan, near_copies, packing, quality, token_store, top_k, toxicity, transducer, vector_links
 from mailgraph.llm.labelled import held_out
 from mailgraph.session import new_scratch
 
@@ -73,3 +73,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 best inner-product matches of every fiftieth embedding among all others."""
     return top_k.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Find licence notices in every document's whole text."""
+    return license_scan.scan_licenses(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a hidden Markov model trained on six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(_table(spark, folder, "documents"), held_out)
