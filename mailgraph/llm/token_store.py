@@ -16,11 +16,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailgraph.llm.word_ids import WordIds, encoded_batches
+from mailgraph.llm.word_ids import encoded_batches, word_ids
 
-SHARD_TOKENS = 1 << 21
-ROUNDS, PAIRS_A_ROUND, LEAST_USES = 8, 1024, 16
-SLOTS = 1 << 18
+SHARD_TOKENS = 1 << 18
+ROUNDS, PAIRS_A_ROUND, LEAST_USES = 5, 1024, 8
+SLOTS = 1 << 16
 
 SHARD_SCHEMA = (
     "part int, part_start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,"
@@ -102,7 +102,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
     end = end_id.to_bytes(4, "little")
 
     def shards(batches):
-        encoder = WordIds(tokenizer, blank_leads=False)
+        encoder = word_ids(tokenizer, blank_leads=False)
         alphabet = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         part, part_start, size, doc_ids, ids = TaskContext.get().partitionId(), 0, 0, [], []
         for doc_id, own in encoded_batches(batches, encoder, end):
