@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgraph.llm.components import connected_components
-from mailgraph.llm.shingles import Shingler
+from mailgraph.llm.shingles import shingler
 from mailgraph.session import materialize, new_scratch
 
 TREES, LEVELS, CHOICES = 3, 8, 8
@@ -51,11 +51,11 @@ def minwise(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     def run(batches):
-        shingler = Shingler(shingle_words)
+        hasher = shingler(shingle_words)
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                own = shingler.distinct(text.as_py())
+                own = hasher.distinct(text.as_py())
                 least = minwise(own)
                 rows.append((
                     len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(),
@@ -172,12 +172,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
         bits[(row.bucket - 1) * len(part) : row.bucket * len(part)] = part
 
     def sets(batches):
-        shingler = Shingler(shingle_words)
+        hasher = shingler(shingle_words)
         for batch in batches:
             slots = batch.column("slot").to_numpy() - 1
             hit = bits[slots // 8] >> (slots % 8).astype(np.uint8) & 1
             for i in np.flatnonzero(hit).tolist():
-                own = shingler.distinct(batch.column("text")[i].as_py())
+                own = hasher.distinct(batch.column("text")[i].as_py())
                 yield pa.RecordBatch.from_arrays([batch.column("id")[i : i + 1], pa.array([own.tobytes()])], ["id", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id is not null")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailgraph.llm.word_ids import WordIds, encoded_batches
+from mailgraph.llm.word_ids import encoded_batches, word_ids
 
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 ROWS_AT_ONCE = 20_000
@@ -37,7 +37,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, longest: int = 1024)
     end = end_id.to_bytes(4, "little")
 
     def cut(batches):
-        encoder = WordIds(tokenizer, blank_leads=True)
+        encoder = word_ids(tokenizer, blank_leads=True)
         rows: list[tuple] = []
         for doc_id, ids in encoded_batches(batches, encoder, end):
             total, start = len(ids) // 4, 0

@@ -13,6 +13,7 @@ import operator
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgraph.llm.labelled import train_on_sample
+from mailgraph.llm.memo import Memo
 
 BUCKETS = 1 << 17
 REPEAT = "\x00repeat"
@@ -28,7 +30,7 @@ MEMO_WORDS = 300_000
 
 def subwords(word: str) -> list[str]:
     """The word itself and its character 3- and 4-grams, with word ends marked."""
-    if word is REPEAT:
+    if word == REPEAT:
         return [REPEAT]
     w = f"<{word}>"
     return [f" {w}", *(w[i : i + n] for n in (3, 4) for i in range(len(w) - n + 1))]
@@ -109,32 +111,25 @@ def fit_quality(
     return QualityModel(vectors, output, bias)
 
 
-class _WordLogits(dict):
-    """word -> its share of the document's log odds, filled as words come up."""
+@lru_cache(maxsize=1)
+def _word_logits(logits: bytes) -> Memo:
+    """word -> its share of a document's log odds; one memory serves all tasks of a worker process."""
+    of_bucket = np.frombuffer(logits, np.float32).tolist()
 
-    def __init__(self, logits: np.ndarray):
-        self.logits = logits
-
-    def __missing__(self, word: str) -> float:
+    def compute(word: str) -> float:
         grams = subwords(word)
-        self[word] = value = sum(self.logits[bucket(g)] for g in grams) / len(grams)
-        return value
+        return sum(of_bucket[bucket(g)] for g in grams) / len(grams)
 
+    return Memo(compute, MEMO_WORDS)
 
-def quality_score(text: Column, model: QualityModel) -> Column:
-    """The probability (0 to 1) that a document has label 1; null text scores as empty text.
 
-    Whole texts are read. An executor keeps the log odds of up to
-    ``MEMO_WORDS`` words between documents and starts afresh beyond that.
-    """
-    logits, bias = model.bucket_logits().astype(np.float32).tolist(), float(model.bias[1] - model.bias[0])
-    memo: list[_WordLogits] = []
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The probability (0 to 1) that a document has label 1; null text scores as empty text. Whole texts are read."""
+    logits, bias = model.bucket_logits().astype(np.float32).tobytes(), float(model.bias[1] - model.bias[0])
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        if not memo or len(memo[0]) > MEMO_WORDS:
-            memo[:] = [_WordLogits(logits)]
-        known = memo[0]
+        known = _word_logits(logits)
         out = np.full(len(column), bias)
         for i, value in enumerate(column):
             words = (value.as_py() or "").split()
@@ -142,8 +137,6 @@ def quality_score(text: Column, model: QualityModel) -> Column:
                 repeats = sum(map(operator.eq, words, words[1:]))
                 total = sum(map(known.__getitem__, words)) + repeats * known[REPEAT]
                 out[i] += total / (len(words) + repeats)
-                if len(known) > 2 * MEMO_WORDS:
-                    known.clear()
         return pa.array(1 / (1 + np.exp(-np.clip(out, -500, 500))))
 
     return score(text)

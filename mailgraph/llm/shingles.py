@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import xxhash
 
-MEMO_WORDS = 500_000
+from mailgraph.llm.memo import Memo
+
+MEMO_WORDS = 300_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -14,12 +18,6 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -28,16 +26,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Shingler:
-    """Hashes runs of ``size`` words; keeps the hashes of up to ``MEMO_WORDS`` words between texts."""
+    """Hashes runs of ``size`` words and remembers the hashes of common words."""
 
     def __init__(self, size: int = 5):
         self.size = size
-        self.hashes = _WordHashes()
+        self.hashes = Memo(xxhash.xxh64_intdigest, MEMO_WORDS)
 
     def sequence(self, tokens: list[bytes]) -> np.ndarray:
         """The shingles in order. Fewer words than a shingle has are one shingle, no words none."""
-        if len(self.hashes) > MEMO_WORDS:
-            self.hashes = _WordHashes()
         codes = np.fromiter(map(self.hashes.__getitem__, tokens), np.uint64, len(tokens))
         size = min(self.size, len(tokens))
         if not size:
@@ -51,3 +47,9 @@ class Shingler:
     def distinct(self, text: str | None) -> np.ndarray:
         """The text's set of shingles, sorted."""
         return np.unique(self.sequence(words(text)))
+
+
+@lru_cache(maxsize=2)
+def shingler(size: int = 5) -> Shingler:
+    """One shingler for each worker process, so what it remembers serves all its tasks."""
+    return Shingler(size)

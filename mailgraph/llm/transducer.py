@@ -15,17 +15,19 @@ import codecs
 import hashlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailgraph.llm.memo import Memo
 from mailgraph.llm.word_ids import blank_chunks
 
 # How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_CHUNKS, MAX_STATES = 500_000, 200_000
+MEMO_CHUNKS, MAX_STATES = 350_000, 150_000
 NEVER = 1 << 62
 
 
@@ -43,7 +45,7 @@ class BytePairTransducer:
         self.split = regex.compile(pattern).findall
         self.edges: dict[int, tuple[list[int], list[int]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
-        self.memo: dict[str, bytes] = {}
+        self.memo = Memo(self._follower, MEMO_CHUNKS)
         self._forget_states()
 
     def _forget_states(self) -> None:
@@ -131,15 +133,13 @@ class BytePairTransducer:
             ids.extend(self.encode_piece(piece.encode()))
         return ids.tobytes()
 
+    def _follower(self, chunk: str) -> bytes:
+        return self._encode_chunk(" " + chunk)
+
     def encode(self, text: str) -> array:
         """The ids of a whole text, as an array of unsigned 32-bit numbers."""
         head, *rest = blank_chunks(text)
-        if len(self.memo) > MEMO_CHUNKS:
-            self.memo = {}
-        memo = self.memo
-        for chunk in set(rest).difference(memo):
-            memo[chunk] = self._encode_chunk(" " + chunk)
-        return array("I", self._encode_chunk(head) + b"".join(map(memo.__getitem__, rest)))
+        return array("I", self._encode_chunk(head) + b"".join(map(self.memo.__getitem__, rest)))
 
     def decode(self, ids: Iterable[int], at_once: int = 4096) -> Iterator[str]:
         """Yield the text in parts of whole characters; bytes that are no UTF-8 become replacement characters.
@@ -154,6 +154,12 @@ class BytePairTransducer:
         yield characters.decode(b"", final=True)
 
 
+@lru_cache(maxsize=1)
+def transducer(rank_file: str) -> BytePairTransducer:
+    """One transducer for each worker process, so the states it has built serve all its tasks."""
+    return BytePairTransducer(read_ranks(rank_file))
+
+
 def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
     """Encode every text, decode the ids again and return doc_id, n_tokens and digests of both.
 
@@ -162,7 +168,7 @@ def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
     """
 
     def run(batches):
-        coder = BytePairTransducer(read_ranks(rank_file))
+        coder = transducer(rank_file)
         for batch in batches:
             rows = []
             for text in batch.column(1):

@@ -10,12 +10,21 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MEMO_CHUNKS = 500_000
+from mailgraph.llm.memo import Memo
+
+MEMO_CHUNKS = 350_000
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
+# One word of Latin-1 letters with ASCII punctuation behind it: the tokenizer cuts it there and nowhere else.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 up.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(_OTHERS)}
 
 
 def blank_chunks(text: str) -> list[str]:
@@ -24,42 +33,49 @@ def blank_chunks(text: str) -> list[str]:
 
 
 class WordIds:
-    """Encodes lists of texts to little-endian unsigned 32-bit ids.
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
     ``blank_leads`` says that the tokenizer keeps a blank as the start of the
-    word behind it (byte-level files); otherwise it drops white space. Strings
-    of special tokens inside a text are ordinary text. Up to ``MEMO_CHUNKS``
-    chunks are remembered, then the memory starts afresh.
+    word behind it; otherwise it drops white space and lowers all letters.
+    Strings of special tokens inside a text are ordinary text.
     """
 
     def __init__(self, path: str, blank_leads: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.blank_leads = blank_leads
-        self.memo: dict[str, bytes] = {}
-        self.first: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.memo) > MEMO_CHUNKS:
-            self.memo = {}
-        cut = [blank_chunks(t) if self.blank_leads else t.split(" ") for t in texts]
-        heads = [c.pop(0) for c in cut]
-        self.first = {}
-        self._learn(self.first, set(heads), "")
-        self._learn(self.memo, set().union(*cut), " " if self.blank_leads else "")
-        return [self.first[h] + b"".join(map(self.memo.__getitem__, c)) for h, c in zip(heads, cut)]
-
-    def _learn(self, memo: dict[str, bytes], chunks: set[str], lead: str) -> None:
-        new = list(chunks.difference(memo))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast([lead + c for c in new], add_special_tokens=False)):
-            memo[chunk] = array("I", found.ids).tobytes()
-
-
-def encoded_batches(batches, encoder: WordIds, end: bytes, texts_at_once: int = 500):
+        self.memo = Memo(self._follower, MEMO_CHUNKS)
+
+    def encode(self, text: str) -> bytes:
+        head, *rest = blank_chunks(text) if self.blank_leads else text.split(" ")
+        return self._by_library(head) + b"".join(map(self.memo.__getitem__, rest))
+
+    def _by_library(self, chunk: str) -> bytes:
+        return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+
+    def _follower(self, chunk: str) -> bytes:
+        """The ids of a chunk behind a blank. Plain words skip the library's own normalising and cutting."""
+        plain = _PLAIN_WORD.fullmatch(chunk)
+        if not plain:
+            return self._by_library(" " + chunk if self.blank_leads else chunk)
+        word, marks = plain.groups()
+        ids = array("I")
+        for part in (" " + word if self.blank_leads else word.lower(), marks):
+            if part:
+                ids.extend([t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_CHARS))])
+        return ids.tobytes()
+
+
+@lru_cache(maxsize=2)
+def word_ids(path: str, blank_leads: bool) -> WordIds:
+    """One encoder for each worker process, so what it remembers serves all its tasks."""
+    return WordIds(path, blank_leads)
+
+
+def encoded_batches(batches, encoder: WordIds, end: bytes):
     """Yield (doc_id, ids with the end id) for Arrow batches of ``doc_id`` and ``text``; null text is empty."""
     for batch in batches:
-        for at in range(0, batch.num_rows, texts_at_once):
-            part = batch.slice(at, texts_at_once)
-            texts = [t or "" for t in part.column(1).to_pylist()]
-            yield from zip(part.column(0).to_pylist(), (ids + end for ids in encoder.encode(texts)))
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            yield doc_id.as_py(), encoder.encode(text.as_py() or "") + end
