@@ -9,15 +9,16 @@ q is its chance further down, which stays above 0.96 at s = 0.85; three trees
 together miss fewer than one such pair in ten thousand.
 
 Comparisons inside a node use short sketches. Only pairs they propose are
-checked on the full sets, first along each node's strongest chain of pairs,
-then between documents that are still in different groups. So a group of
-thousands of copies costs about one check a copy, and no link that could join
-two groups is left out.
+checked on the full sets: first along each node's strongest chain of pairs,
+then, inside the node, between documents that are still in different groups.
+So a group of thousands of copies never turns into a table of all its pairs,
+and no link that could join two groups is left out.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -118,39 +119,62 @@ def strongest_chain(sketches: np.ndarray, least: float) -> list[tuple[int, int]]
     return pairs
 
 
-def pairs_between_groups(sketches: np.ndarray, groups: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """All pairs of different groups with an estimated similarity of ``least`` or more."""
-    pairs = []
-    for i in range(len(groups) - 1):
-        rest = np.flatnonzero(groups[i + 1 :] != groups[i]) + i + 1
-        pairs += [(i, int(j)) for j in rest[alike(sketches[i], sketches[rest]) >= least]]
-    return pairs
+def with_partner(sketches: np.ndarray, groups: np.ndarray, least: float) -> np.ndarray:
+    """Which documents seem to be alike to one of another group."""
+    met = np.zeros(len(groups), bool)
+    for i in range(len(groups)):
+        others = np.flatnonzero(groups != groups[i])
+        met[i] = bool((alike(sketches[i], sketches[others]) >= least).any())
+    return met
 
 
-def _pairs_in_nodes(rows: DataFrame, compare) -> DataFrame:
-    """Run ``compare(sketches, groups)`` on each node's documents and return the distinct id pairs (a < b)."""
+def links_between_groups(sets: list[np.ndarray], sketches: np.ndarray, groups: np.ndarray, least: float, percent: int) -> list[tuple[int, int]]:
+    """Links on the full sets that join groups; a group that got joined is one with the other from then on."""
+    groups, sizes = groups.copy(), np.array([len(s) for s in sets])
+    _, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    first = np.cumsum(sizes) - sizes
+    links, own = [], np.zeros(flat.max(initial=0) + 1, np.int64)
+    for i in range(len(sets) - 1):
+        rest = np.flatnonzero(groups[i + 1 :] != groups[i]) + i + 1
+        rest = rest[alike(sketches[i], sketches[rest]) >= least]
+        if not len(rest):
+            continue
+        own[flat[first[i] : first[i] + sizes[i]]] = 1
+        both = np.add.reduceat(own[flat[first[i + 1] :]], first[i + 1 :] - first[i + 1])[rest - i - 1]
+        own[flat[first[i] : first[i] + sizes[i]]] = 0
+        for j in rest[100 * both >= percent * (sizes[i] + sizes[rest] - both)].tolist():
+            if groups[j] != groups[i]:
+                links.append((i, j))
+                groups[groups == groups[j]] = groups[i]
+    return links
+
+
+def _in_nodes(rows: DataFrame, columns: list[str], compare, schema: str) -> DataFrame:
+    """Run ``compare`` on each node's documents: it gets the node, ids, components and ``columns`` and returns rows."""
 
     def run(batches):
         held: list = []
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("node", "id", "sketch", "component"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("node", "id", "component", *columns))):
                 if held and held[-1][0] != row[0]:
-                    yield from _compared(held, compare)
+                    yield from compared(held)
                     held = []
                 held.append(row)
         if held:
-            yield from _compared(held, compare)
+            yield from compared(held)
 
-    ordered = rows.select("node", "id", "sketch", "component").repartition("node").sortWithinPartitions("node", "id")
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+    def compared(held: list):
+        nodes, ids, groups, *values = zip(*held)
+        if found := compare(nodes[0], ids, np.array(groups), *values):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names)
 
+    names = [c.split()[0] for c in schema.split(", ")]
+    ordered = rows.select("node", "id", "component", *columns).repartition("node").sortWithinPartitions("node", "id")
+    return ordered.mapInArrow(run, schema)
 
-def _compared(held: list, compare):
-    _, ids, sketches, groups = zip(*held)
-    pairs = compare(np.array([np.frombuffer(s, np.uint8) for s in sketches]), np.array(groups))
-    if pairs:
-        a, b = np.array(ids)[np.array(pairs)].T
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+def _matrix(sketches: tuple[bytes, ...]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), SKETCH)
 
 
 def slot_of(name: str) -> Column:
@@ -158,15 +182,14 @@ def slot_of(name: str) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)) + 1
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int, path: str) -> DataFrame:
-    """The pairs whose full shingle sets reach the wanted similarity.
+def _full_sets(ids: DataFrame, docs: DataFrame, shingle_words: int, path: str) -> DataFrame:
+    """(id, shingles) of the documents in ``ids``, and possibly of a few others.
 
-    Only documents in some pair have their sets built. A bitmap of fixed size
-    over hashed ids tells tasks which texts to skip; the joins are exact.
+    A bitmap of fixed size over hashed ids tells tasks which texts to skip, so
+    no text is shuffled; callers join on the id.
     """
-    wanted = pairs.select(slot_of("a").alias("slot")).unionAll(pairs.select(slot_of("b").alias("slot")))
-    parts = wanted.groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    parts = ids.select(slot_of("id").alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
     for row in parts.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect():
         part = np.frombuffer(row.bits, np.uint8)
         bits[(row.bucket - 1) * len(part) : row.bucket * len(part)] = part
@@ -181,7 +204,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                 yield pa.RecordBatch.from_arrays([batch.column("id")[i : i + 1], pa.array([own.tobytes()])], ["id", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).where("id is not null")
-    full = materialize(texts.withColumn("slot", slot_of("id")).mapInArrow(sets, "id long, shingles binary"), f"{path}-sets")
+    return materialize(texts.withColumn("slot", slot_of("id")).mapInArrow(sets, "id long, shingles binary"), path)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int, path: str) -> DataFrame:
+    """The pairs whose full shingle sets reach the wanted similarity."""
+    wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select(F.col("b").alias("id")))
+    full = _full_sets(wanted, docs, shingle_words, f"{path}-sets")
 
     def check(batches):
         for batch in batches:
@@ -215,6 +244,18 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle_words: int = 5, node
     kinds = whole.groupBy("set_key").agg(alone).select("set_key", F.col("one.doc_id").alias("id"), "one.tokens", "one.sketch")
     kinds = materialize(kinds, f"{root}/kinds")
 
+    def chain(_, ids, groups, sketches):
+        pairs = strongest_chain(_matrix(sketches), least)
+        return [(min(ids[i], ids[j]), max(ids[i], ids[j])) for i, j in pairs]
+
+    def candidates(node, ids, groups, sketches):
+        met = np.flatnonzero(with_partner(_matrix(sketches), groups, least)).tolist()
+        return [(node, ids[i], int(groups[i])) for i in met]
+
+    def exact(_, ids, groups, sketches, shingles):
+        sets = [np.frombuffer(s, np.uint64) for s in shingles]
+        return [(ids[i], ids[j]) for i, j in links_between_groups(sets, _matrix(sketches), groups, least, percent)]
+
     nodes = materialize(_shared(_children(kinds, 0)), f"{root}/nodes-0")
     links = components = None
     compared = []
@@ -222,9 +263,7 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle_words: int = 5, node
         last = level == LEVELS - 1
         small = nodes if last else nodes.where(F.col("size") <= node_rows)
         compared.append(small)
-        chains = _pairs_in_nodes(
-            small.join(kinds, "id").withColumn("component", F.col("id")), lambda s, _: strongest_chain(s, least)
-        )
+        chains = _in_nodes(small.join(kinds, "id").withColumn("component", F.col("id")), ["sketch"], chain, "a long, b long")
         heads = nodes.where((F.col("size") > node_rows) & (F.col("id") != F.col("head"))).select(F.col("head").alias("a"), F.col("id").alias("b"))
         pairs = materialize(chains.unionAll(heads).distinct(), f"{root}/pairs-{level}")
         found = _confirmed(pairs, docs, shingle_words, percent, f"{root}/level-{level}")
@@ -237,12 +276,12 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle_words: int = 5, node
             break
         nodes = materialize(_shared(_children(large.join(kinds, "id"), level + 1)), f"{root}/nodes-{level + 1}")
 
-    for level, small in enumerate(compared):
-        apart = _divided(small.where("size > 2"), components)
-        pairs = _pairs_in_nodes(apart.join(kinds, "id"), lambda s, groups: pairs_between_groups(s, groups, least))
-        pairs = materialize(pairs, f"{root}/between-{level}")
-        if not pairs.isEmpty():
-            links = links.unionAll(_confirmed(pairs, docs, shingle_words, percent, f"{root}/rest-{level}"))
+    nodes = reduce(DataFrame.unionAll, [_divided(small.where("size > 2"), components) for small in compared])
+    apart = _in_nodes(nodes.join(kinds, "id"), ["sketch"], candidates, "node long, id long, component long")
+    apart = materialize(apart, f"{root}/apart")
+    full = _full_sets(apart.select("id"), docs, shingle_words, f"{root}/apart-sets")
+    apart = apart.join(kinds.select("id", "sketch"), "id").join(full.dropDuplicates(["id"]), "id")
+    links = links.unionAll(materialize(_in_nodes(apart, ["sketch", "shingles"], exact, "a long, b long"), f"{root}/rest"))
     components = connected_components(links)
 
     classes = kinds.join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
