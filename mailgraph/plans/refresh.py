@@ -2,35 +2,48 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailgraph.session import path_exists
+from mailgraph.session import child_names, path_exists, remove_own_folder
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
-    """Replace store rows by path with the batch's rows (adding new paths), one month partition at a time.
-
-    Only the months present in the batch are rewritten, by dynamic partition
-    overwrite: each rewritten month is (its store rows whose path is not in
-    the batch) ∪ (the batch's distinct rows of that month). The new month
-    data is computed from the old store before anything is replaced and is
-    staged first, so a rerun or a restart after a failed run writes the same
-    rows again: merging is idempotent. Returns the store read back.
+    """Replace store rows by path with the batch's rows (adding new paths) and return the store read back.
+
+    Only months that the batch has rows for, or takes a row away from, are
+    rewritten. Their new content is staged beside the store before anything is
+    replaced. A merge that stopped while replacing months is finished from its
+    staged rows when the next one starts, so a restart gives the same store and
+    merging twice changes nothing.
     """
     batch = batch.distinct()
     if not path_exists(spark, store):
-        batch.write.mode("overwrite").partitionBy("month").parquet(store)
+        batch.write.partitionBy("month").parquet(store)
         return spark.read.parquet(store)
+    staged = f"{store.rstrip('/')}_staging"
+    for name in child_names(spark, staged):
+        if path_exists(spark, f"{staged}/{name}/rows/_SUCCESS") and not path_exists(spark, f"{staged}/{name}/applied"):
+            _apply(spark, f"{staged}/{name}", store)
+    own = f"{staged}/{uuid.uuid4().hex}"
     current = spark.read.parquet(store)
-    months = batch.select("month").distinct()
-    touched = current.join(F.broadcast(months), "month", "left_semi")
-    kept = touched.join(batch.select("path").distinct(), "path", "left_anti")
+    paths = batch.select("path").distinct()
+    months = batch.select("month").unionAll(current.join(paths, "path", "left_semi").select("month")).distinct()
+    kept = current.join(F.broadcast(months), "month", "left_semi").join(paths, "path", "left_anti")
     merged = kept.unionByName(batch.select(*current.columns)).distinct()
-    staging = store.rstrip("/") + "_staging"
-    merged.write.mode("overwrite").partitionBy("month").parquet(staging)
-    (
-        spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month").parquet(store)
-    )
+    months.join(merged.select("month").distinct(), "month", "left_anti").write.parquet(f"{own}/emptied")
+    merged.write.partitionBy("month").parquet(f"{own}/rows")
+    _apply(spark, own, store)
+    remove_own_folder(spark, own)
     return spark.read.parquet(store)
+
+
+def _apply(spark: SparkSession, staged: str, store: str) -> None:
+    """Put the staged months in place of the store's and mark the staged rows as applied."""
+    rows = spark.read.schema(spark.read.parquet(store).schema).parquet(f"{staged}/rows")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(store)
+    for row in spark.read.parquet(f"{staged}/emptied").collect():
+        rows.drop("month").limit(0).write.mode("overwrite").parquet(f"{store}/month={row['month']}")
+    spark.range(0).write.mode("overwrite").parquet(f"{staged}/applied")

@@ -8,7 +8,6 @@ only a local session without that setting gets a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import threading
 import uuid
@@ -79,19 +78,25 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library wrote earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(jpath, True)
+    found, system = _hadoop_path(spark, path)
+    system.delete(found, True)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system as Spark's own readers resolve them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if path.startswith("/") or "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    found, system = _hadoop_path(spark, path)
+    return bool(system.exists(found))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, none if it isn't there."""
+    found, system = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in system.listStatus(found)) if system.exists(found) else []
 
 
 def spread_rows(df: DataFrame) -> DataFrame:

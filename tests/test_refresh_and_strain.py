@@ -6,9 +6,11 @@ import datetime
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from mailgraph.operators.risk import strain_model
+from mailgraph.plans import refresh
 from mailgraph.plans.refresh import merge_batch
 from mailgraph.sources.mail_store import MESSAGE_SCHEMA
 
@@ -52,3 +54,21 @@ def test_strain_model_held_out_accuracy(spark):
     assert held.count() == 300
     acc = held.select(F.avg((F.col("strain_label") == F.col("strained")).cast("double"))).first()[0]
     assert acc > 0.9
+
+
+def test_merge_moves_rows_between_months_and_finishes_a_stopped_merge(spark, monkeypatch):
+    store = "file://" + tempfile.mkdtemp(prefix="mailgraph-store-test-") + "/messages"
+    merge_batch(spark, store, spark.createDataFrame([_msg("p/1.", "2001_05", "a"), _msg("p/2.", "2001_06", "b")], MESSAGE_SCHEMA))
+    moved = spark.createDataFrame([_msg("p/1.", "2001_06", "a2")], MESSAGE_SCHEMA)
+
+    def stop(*_):
+        raise RuntimeError("stopped before any month was replaced")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "_apply", stop)
+        with pytest.raises(RuntimeError):
+            merge_batch(spark, store, moved)
+    after = merge_batch(spark, store, spark.createDataFrame([_msg("p/3.", "2001_07", "c")], MESSAGE_SCHEMA))
+    want = [("p/1.", "2001_06", "a2"), ("p/2.", "2001_06", "b"), ("p/3.", "2001_07", "c")]
+    assert sorted((r["path"], r["month"], r["body"]) for r in after.collect()) == want
+    assert after.count() == merge_batch(spark, store, moved).count() == 3
