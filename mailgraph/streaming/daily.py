@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgraph.functions.dates import iso_wall_clock
-from mailgraph.streaming.sinks import arrival_dedup, latest_version, upsert_batch
+from mailgraph.streaming.sinks import latest_version, once_by_path, upsert_batch
 
 
-def daily_updates(stream: DataFrame, score: str = "compound", arrival_slack: str = "1 day") -> DataFrame:
+def daily_updates(stream: DataFrame, score: str = "compound") -> DataFrame:
     """Streaming per-day count and score sum.
 
-    Messages are deduplicated by path (see ``arrival_dedup``), so a repeated
+    Messages are deduplicated by path (see ``once_by_path``), so a repeated
     row changes nothing. Days are grouped without a watermark: a message
     sent days before it arrives still counts in its own day, and days are
     few, so that state stays small.
     """
-    once = arrival_dedup(stream, arrival_slack)
+    once = once_by_path(stream)
     rows = once.select(F.to_date(iso_wall_clock(F.col("date"))).alias("day"), F.col(score).alias("c"))
     return (
         rows.where(F.col("day").isNotNull() & F.col("c").isNotNull())

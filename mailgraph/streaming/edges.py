@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgraph.operators.network import deliveries
-from mailgraph.streaming.sinks import arrival_dedup, latest_version, upsert_batch
+from mailgraph.streaming.sinks import latest_version, once_by_path, upsert_batch
 
 
-def edge_updates(stream: DataFrame, arrival_slack: str = "1 day") -> DataFrame:
+def edge_updates(stream: DataFrame) -> DataFrame:
     """Streaming per-pair delivery count and first and last contact.
 
-    Messages are deduplicated by path (see ``arrival_dedup``), so a repeated
+    Messages are deduplicated by path (see ``once_by_path``), so a repeated
     row arriving later changes nothing; each micro-batch emits the full
     running values of the pairs it touched.
     """
-    once = arrival_dedup(stream, arrival_slack)
+    once = once_by_path(stream)
     return deliveries(once).groupBy("source", "target").agg(
         F.count(F.lit(1)).alias("weight"), F.min("t").alias("first_seen"), F.max("t").alias("last_seen")
     )

@@ -39,17 +39,14 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table.rstrip('/')}/version={v[-1]}") if v else None
 
 
-def arrival_dedup(stream: DataFrame, slack: str = "1 day") -> DataFrame:
-    """Stored messages once per path, with state bounded by the arrival horizon.
+def once_by_path(stream: DataFrame) -> DataFrame:
+    """Stored messages once per path, however late a message or a copy arrives.
 
-    Copies of a stored row are identical, ``received_at`` included, and
-    messages arrive in ``received_at`` order (give or take ``slack``). A
-    path's state is kept until the watermark on ``received_at`` passes it;
-    a copy arriving after that is behind the watermark and dropped as late.
-    Either way it counts once, and the state holds only the paths of the
-    last ``slack`` of arrivals, not every path ever seen.
+    The state keeps every path that was seen, because any bound in time would
+    drop messages that a mail server delivers after an outage. On a long-lived
+    stream keep it on disk with the RocksDB state store.
     """
-    return stream.withWatermark("received_at", slack).dropDuplicatesWithinWatermark(["path"])
+    return stream.dropDuplicates(["path"])
 
 
 def upsert_batch(batch: DataFrame, epoch_id: int, table: str, keys: Sequence[str]) -> None:
