@@ -11,9 +11,6 @@ from mailgraph.operators.quantiles import approx_quantile, exact_quantile
 from mailgraph.plans.graph_build import GRAPH_SQL_PREFIX, MailGraph, mail_graph
 from mailgraph.session import materialize, new_scratch, run_concurrently
 
-# Above these sizes the metrics job estimates betweenness from sampled sources.
-EXACT_BETWEENNESS_MAX_EDGES = 100_000
-EXACT_BETWEENNESS_MAX_NODES = 100_000
 BETWEENNESS_PIVOTS = 1000
 SEED = 42
 
@@ -166,17 +163,14 @@ SELECT least(50000, count(*)) AS node_count, least(50000, count(*)) < count(*) A
 """
 
 
-def node_metrics(g: MailGraph, exact: bool | None = None) -> DataFrame:
+def node_metrics(g: MailGraph, exact: bool = False) -> DataFrame:
     """Degrees, betweenness, clustering and PageRank per node, highest PageRank first.
 
-    Betweenness is exact up to the size limits above and estimated from
-    seeded sources beyond them (or as ``exact`` says).
+    Betweenness is estimated from ``BETWEENNESS_PIVOTS`` seeded sources, which
+    is exact on graphs with no more nodes than that; ``exact`` asks for all
+    sources, whose cost grows with the square of the nodes.
     """
     deg = node_degrees(g.nodes, g.edges)
-    if exact is None:
-        e = g.edges.count()
-        n = g.nodes.count()
-        exact = e <= EXACT_BETWEENNESS_MAX_EDGES and n <= EXACT_BETWEENNESS_MAX_NODES
     spark = g.nodes.sparkSession
 
     def stored(make, label):
