@@ -83,13 +83,7 @@ def rfc_date_parts(col: Column) -> dict[str, Column]:
     )
     ok = matched & (month > 0)
     wall = F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
-    # The UTC instant: the same fields read in the sender's fixed offset.
-    abs_min = F.abs(offset_min)
-    tz = F.format_string(
-        "%s%02d:%02d", F.when(offset_min < 0, F.lit("-")).otherwise(F.lit("+")),
-        (abs_min / 60).cast("int"), abs_min % 60,
-    )
-    utc = F.try_make_timestamp_ltz(year, month, day, hour, minute, second, tz)
+    utc = F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit("UTC")) - F.make_dt_interval(mins=offset_min)
     return {"date": wall, "date_utc": F.when(wall.isNotNull(), utc), "month": month_key(wall)}
 
 

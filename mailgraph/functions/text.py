@@ -19,7 +19,7 @@ def clean_body(col: Column) -> Column:
     """Clean a message body in four ordered steps.
 
     1. Every line that starts with ``>`` becomes an empty line (CR, LF and CRLF
-       all end lines; ``(?d)`` is off so Java treats ``\\r`` as a line end too).
+       end lines, other Unicode separators do not).
     2. Cut at the first ``--… Original Message …--`` marker (case-sensitive).
     3. A newline, white space and another newline become exactly two
        newlines, repeatedly (a regex replace is applied to the longest runs).
@@ -27,9 +27,9 @@ def clean_body(col: Column) -> Column:
     Null gives an empty string.
     """
     body = F.coalesce(col, F.lit(""))
-    no_quotes = F.regexp_replace(body, r"(?m)^>[^\r\n]*", "")
+    no_quotes = F.regexp_replace(body, r"(?<![^\r\n])>[^\r\n]*", "")
     # Everything from the first marker to the end goes; (?s) lets . span lines.
-    cut = F.regexp_replace(no_quotes, r"(?s)-{2,}\s*Original Message\s*-{2,}.*$", "")
+    cut = F.regexp_replace(no_quotes, r"(?sU)-{2,}\s*Original Message\s*-{2,}.*$", "")
     collapsed = F.regexp_replace(cut, r"(?U)\n(?:[^\S\n]*\n)+", "\n\n")
     return strip_ws(collapsed)
 
@@ -37,5 +37,5 @@ def clean_body(col: Column) -> Column:
 # First character of a source decides its export bucket: A-Z and 0-9 keep
 # their own (upper-cased) bucket, anything else goes to 'misc'.
 def source_bucket(col: Column) -> Column:
-    first = F.upper(F.substring(F.coalesce(col, F.lit("")), 1, 1))
-    return F.when(first.rlike(r"^[A-Z0-9]$"), first).otherwise(F.lit("misc"))
+    first = F.substring(F.coalesce(col, F.lit("")), 1, 1)
+    return F.when(first.rlike(r"^[A-Za-z0-9]$"), F.upper(first)).otherwise(F.lit("misc"))
