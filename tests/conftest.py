@@ -10,7 +10,6 @@ import os
 import pathlib
 import tempfile
 
-import duckdb
 import pytest
 
 from mailgraph.session import local_session
@@ -42,11 +41,3 @@ def odd_dir() -> str:
     if not odd.exists():
         pytest.skip("no odd table folder next to the scale folders")
     return str(odd)
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every Parquet table of ``folder`` as a view."""
-    con = duckdb.connect()
-    for f in sorted(pathlib.Path(folder).glob("*.parquet")):
-        con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
-    return con
