@@ -27,7 +27,7 @@ from mailgraph.llm.word_ids import blank_chunks
 
 # How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_CHUNKS, MAX_STATES = 350_000, 150_000
+MEMO_CHUNKS, MAX_STATES = 600_000, 300_000
 NEVER = 1 << 62
 
 
