@@ -86,11 +86,11 @@ def _candidates(word: str) -> list[str]:
     return [f" {word[:n]}" for n in PREFIX_LENGTHS if n < len(word)] + [f" {word} "]
 
 
-def fit_toxicity(texts: list[str], labels: list[int], contexts: int = 8, odds: float = 3.0) -> ToxicityModel:
+def fit_toxicity(texts: list[str], labels: list[int], contexts: int = 6, odds: float = 3.0) -> ToxicityModel:
     """Learn entries, exception phrases and the final logistic step.
 
-    An entry must occur with at least ``contexts`` different pairs of
-    neighbouring words in toxic documents, so copies of one text cannot put its
+    An entry must occur in at least ``contexts`` toxic documents and with as
+    many different pairs of neighbouring words, so copies of one text cannot put its
     ordinary words on the list, and be at least e**``odds`` times likelier in
     toxic documents. A word beginning gives way to a longer entry that covers
     nearly as many contexts; of other nested entries the shortest stays.
@@ -114,7 +114,7 @@ def fit_toxicity(texts: list[str], labels: list[int], contexts: int = 8, odds: f
     for word, pairs in around.items():
         for c in _candidates(word):
             seen[c] += len(pairs)
-    chosen = {c for c, n in seen.items() if n >= contexts}
+    chosen = {c for c, n in seen.items() if n >= contexts and in_toxic[c] >= contexts}
     in_clean: Counter = Counter()
     for text, label in zip(folded, labels):
         if not label:
