@@ -15,6 +15,8 @@ driver reads only Q.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def _modularity(pairs: DataFrame, assign: DataFrame, strength: DataFrame, m: flo
     return got.get("inside", 0.0) / m - got.get("squares", 0.0) / (4.0 * m * m)
 
 
-def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratch: str, max_rounds: int, tol: float):
+def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratch: str, tol: float, min_gain: float):
     """Move nodes between communities while Q rises; returns (assignment, Q, rounds that helped)."""
     strength = materialize(
         pairs.select(F.col("a").alias("node"), "w")
@@ -53,7 +55,7 @@ def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratc
     )
     improved = 0
     stale = 0
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         tot = strength.join(assign, "node").groupBy("comm").agg(F.sum("k").alias("tot"))
         own = assign.select(F.col("node").alias("i"), F.col("comm").alias("own"))
         links = (
@@ -90,21 +92,24 @@ def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratc
         )
         proposal = materialize(proposal, f"{scratch}/assign-{r}")
         q_new = _modularity(pairs, proposal, strength, m)
-        if q_new > q + tol:
+        stale = 0 if q_new > q + min_gain else stale + 1
+        if q_new > q:
             assign, q = proposal, q_new
             improved += 1
-            stale = 0
-        else:
-            stale += 1
-            if stale >= 2:
-                break
+        # Two rounds in a row give every node its turn.
+        if stale == 2:
+            break
     return assign, q, improved
 
 
 def communities(
-    nodes: DataFrame, edges: DataFrame, seed: int = 42, max_levels: int = 3, max_rounds: int = 12, tol: float = 1e-7
+    nodes: DataFrame, edges: DataFrame, seed: int = 42, tol: float = 1e-7, min_gain: float = 1e-4
 ) -> DataFrame:
-    """node_id, community_id (bigint, numbered by smallest member) maximising weighted modularity."""
+    """node_id, community_id (bigint, numbered by smallest member) maximising weighted modularity.
+
+    Rounds go on while two of them in a row still raise modularity by
+    ``min_gain``, and levels while contraction makes further moves pay.
+    """
     spark = nodes.sparkSession
     scratch = new_scratch(spark, "communities")
     a = F.least("source", "target")
@@ -116,9 +121,9 @@ def communities(
     members = materialize(nodes.select("node_id", F.col("node_id").alias("node")).distinct(), f"{scratch}/members-0")
     if m > 0:
         level_nodes = members.select("node").distinct()
-        for level in range(max_levels):
+        for level in count():
             assign, _, improved = _local_moves(
-                pairs, level_nodes, m, seed + level, f"{scratch}/level-{level}", max_rounds, tol
+                pairs, level_nodes, m, seed + level, f"{scratch}/level-{level}", tol, min_gain
             )
             if improved == 0:
                 break

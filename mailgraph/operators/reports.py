@@ -33,6 +33,19 @@ def insight_summary(insights: DataFrame) -> DataFrame:
     )
 
 
+def organisation_summary(insights: DataFrame, communities: DataFrame, influencers: DataFrame) -> DataFrame:
+    """One row of counts; communities and influencers are those of the whole graph, whether or not they send mail."""
+    months = insights.agg(
+        F.count_if(F.col("anomaly_score") < 0).alias("total_anomalies"),
+        F.count_if(F.col("burnout_label") == 1).alias("high_burnout"),
+    )
+    groups = communities.agg(F.count_distinct("community_id").alias("communities"))
+    leaders = influencers.agg(F.count(F.lit(1)).alias("influencers"))
+    return months.crossJoin(groups).crossJoin(leaders).select(
+        "total_anomalies", "communities", "high_burnout", "influencers"
+    )
+
+
 def burnout_bars(insights: DataFrame) -> DataFrame:
     """Per month and sender: burnout_prob and burnout_label, no filter."""
     return insights.select("month", "node_id", "burnout_prob", "burnout_label")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailgraph.operators import centrality, sampling
 from mailgraph.operators.network import node_degrees
 from mailgraph.operators.quantiles import approx_quantile, exact_quantile
-from mailgraph.plans.graph_build import GRAPH_SQL_PREFIX, MailGraph, mail_graph
+from mailgraph.plans.graph_build import GRAPH_SQL_PREFIX, MailGraph, mail_graph, stored_mail_graph
 from mailgraph.session import materialize, new_scratch, run_concurrently
 
 BETWEENNESS_PIVOTS = 1000
@@ -17,13 +17,13 @@ SEED = 42
 
 def pagerank_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted PageRank of every correspondent."""
-    g = mail_graph(spark, folder)
+    g = stored_mail_graph(spark, folder)
     return centrality.pagerank(g.nodes, g.edges)
 
 
 def exact_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     """Exact normalised betweenness on the undirected view."""
-    g = mail_graph(spark, folder)
+    g = stored_mail_graph(spark, folder)
     return centrality.betweenness(g.nodes, g.edges)
 
 
@@ -34,13 +34,13 @@ def pivots(g: MailGraph, k: int = BETWEENNESS_PIVOTS, seed: int = SEED) -> DataF
 
 def sampled_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     """Betweenness estimated from up to 1,000 seeded sources, scaled by n/k."""
-    g = mail_graph(spark, folder)
+    g = stored_mail_graph(spark, folder)
     return centrality.betweenness(g.nodes, g.edges, sources=pivots(g))
 
 
 def clustering_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Local clustering coefficient of every correspondent."""
-    g = mail_graph(spark, folder)
+    g = stored_mail_graph(spark, folder)
     return centrality.clustering(g.nodes, g.edges)
 
 
@@ -63,20 +63,20 @@ def influencers(ranks: DataFrame, q: float = 0.9) -> DataFrame:
 
 def pagerank_influencers(spark: SparkSession, folder: str) -> DataFrame:
     """Correspondents with PageRank strictly above the 0.9 quantile."""
-    g = mail_graph(spark, folder)
+    g = stored_mail_graph(spark, folder)
     return influencers(centrality.pagerank(g.nodes, g.edges))
 
 
 def approx_pagerank_quantile(spark: SparkSession, folder: str) -> DataFrame:
     """A sketch estimate of the 0.9 PageRank quantile and the exact node count."""
-    g = mail_graph(spark, folder)
+    g = stored_mail_graph(spark, folder)
     est = approx_quantile(centrality.pagerank(g.nodes, g.edges), "pagerank", 0.9)
     return est.select(F.col("q_value").alias("q90"), "n")
 
 
 def top_pagerank_nodes(spark: SparkSession, folder: str, n: int = 50000) -> DataFrame:
     """The 50,000 correspondents with the highest PageRank, ranked."""
-    g = mail_graph(spark, folder)
+    g = stored_mail_graph(spark, folder)
     top = sampling.top_nodes(centrality.pagerank(g.nodes, g.edges), n)
     return top.select("rank", "node_id", "pagerank")
 
@@ -100,7 +100,7 @@ def pagerank_bins(ranks: DataFrame, bins: int = 20) -> DataFrame:
 
 def pagerank_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of PageRank over 20 equal-width bins."""
-    g = mail_graph(spark, folder)
+    g = stored_mail_graph(spark, folder)
     return pagerank_bins(centrality.pagerank(g.nodes, g.edges))
 
 

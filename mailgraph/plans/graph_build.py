@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from mailgraph.operators import network
+from mailgraph.session import materialize, new_scratch
 from mailgraph.sources.mail_store import read_messages
 
 
@@ -31,6 +32,19 @@ def mail_graph(spark: SparkSession, folder: str) -> MailGraph:
     return graph_from_messages(read_messages(spark, folder, network.DELIVERY_INPUT))
 
 
+def stored_graph(g: MailGraph) -> MailGraph:
+    """The same graph with its edges and nodes written once, for jobs that read them again and again."""
+    root = new_scratch(g.edges.sparkSession, "graph")
+    edges = materialize(g.edges, f"{root}/edges")
+    nodes = materialize(network.correspondent_nodes(g.messages, edges), f"{root}/nodes")
+    return MailGraph(g.messages, g.deliveries, edges, nodes)
+
+
+def stored_mail_graph(spark: SparkSession, folder: str) -> MailGraph:
+    """The correspondence graph of ``folder``, written once."""
+    return stored_graph(mail_graph(spark, folder))
+
+
 # DuckDB text shared by the reference SQL of the graph queries: distinct rows,
 # deliveries with the stored wall clock, directed edges and the node list.
 GRAPH_SQL_PREFIX = r"""

@@ -15,13 +15,16 @@ from mailgraph.operators import community, features as feat_ops, reports, risk
 from mailgraph.operators.anomaly import dbscan_volume_sentiment
 from mailgraph.operators.isolation import isolation_scores
 from mailgraph.plans.centrality import influencers, node_metrics
-from mailgraph.plans.graph_build import MailGraph, graph_from_messages
+from mailgraph.plans.graph_build import MailGraph, graph_from_messages, stored_graph, stored_mail_graph
 from mailgraph.plans.sentiment import scored_message_table
 from mailgraph.session import materialize, new_scratch, run_concurrently
 from mailgraph.sources.mail_store import read_messages, read_table
 
 ANOMALY_FEATURES = ["volume", "avg_sentiment", "indegree", "outdegree", "betweenness", "clustering_coeff", "pagerank"]
 RISK_FEATURES = [*ANOMALY_FEATURES, "anomaly_score"]
+INSIGHT_COLUMNS = [
+    "month", "node_id", "anomaly_score", "dbscan_label", "community_id", "influence_flag", "burnout_prob", "burnout_label",
+]
 METRIC_COLUMNS = ("indegree", "outdegree", "betweenness", "clustering_coeff", "pagerank")
 
 
@@ -31,10 +34,10 @@ def monthly_features(scored: DataFrame, metrics: DataFrame) -> DataFrame:
     return feat_ops.attach_metrics(base, metrics, METRIC_COLUMNS)
 
 
-def monthly_insights(scored: DataFrame, g: MailGraph, metrics: DataFrame, seed: int = 42) -> DataFrame:
-    """The insights table from scored messages, the graph and its metrics.
+def monthly_insights(scored: DataFrame, g: MailGraph, metrics: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Insights, the community of every node and all influencers, from scored messages, the graph and its metrics.
 
-    Columns: month, node_id, anomaly_score, dbscan_label, community_id,
+    Columns of the insights: month, node_id, anomaly_score, dbscan_label, community_id,
     influence_flag, burnout_prob, burnout_label. All-time graph metrics feed
     every month, so early months see later mail; that is the design of the
     table, not a leak to fix here.
@@ -70,30 +73,43 @@ def monthly_insights(scored: DataFrame, g: MailGraph, metrics: DataFrame, seed:
     joined = base.join(lr, ["month", "node_id"]).join(gb, ["month", "node_id"])
     joined = reports.attach_community(joined, comms)
     joined = reports.flag_influencers(joined, infl)
-    return reports.burnout_ensemble(joined).select(
-        "month", "node_id", "anomaly_score", "dbscan_label", "community_id", "influence_flag", "burnout_prob", "burnout_label"
-    )
+    return reports.burnout_ensemble(joined).select(*INSIGHT_COLUMNS), comms, infl
 
 
 def scored_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, MailGraph]:
     """Distinct messages scored with the folder's lexicon, and their graph with mean tone per edge."""
     msgs = read_messages(spark, folder)
     scored = materialize(scored_message_table(msgs, read_table(spark, folder, "lexicon")), new_scratch(spark, "scored"))
-    return scored, graph_from_messages(scored, score="compound")
+    return scored, stored_graph(graph_from_messages(scored, score="compound"))
 
 
-def monthly_insights_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Score messages, measure the graph and write the insights table partitioned by month."""
+def write_insights(scored: DataFrame, g: MailGraph, metrics: DataFrame, out: str) -> None:
+    """Write the insights by month, every node's community, all influencers and a summary row under ``out``."""
+    spark = scored.sparkSession
+    insights, comms, infl = monthly_insights(scored, g, metrics)
+    insights.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{out}/insights")
+    comms = materialize(comms, f"{out}/communities")
+    infl = materialize(infl, f"{out}/influencers")
+    reports.organisation_summary(spark.read.parquet(f"{out}/insights"), comms, infl).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/summary")
+
+
+def _folder_insights(spark: SparkSession, folder: str, out: str | None) -> str:
     out = (out or new_scratch(spark, "insights")).rstrip("/")
     scored, g = scored_graph(spark, folder)
-    metrics = materialize(node_metrics(g), new_scratch(spark, "metrics"))
-    ins = monthly_insights(scored, g, metrics)
-    ins.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{out}/insights")
-    stored = spark.read.parquet(f"{out}/insights")
-    reports.insight_summary(stored).coalesce(1).write.mode("overwrite").parquet(f"{out}/insight_summary")
-    return stored.select(
-        "month", "node_id", "anomaly_score", "dbscan_label", "community_id", "influence_flag", "burnout_prob", "burnout_label"
-    )
+    write_insights(scored, g, materialize(node_metrics(g), new_scratch(spark, "metrics")), out)
+    return out
+
+
+def monthly_insights_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Score messages, measure the graph and write the insights table partitioned by month."""
+    return spark.read.parquet(f"{_folder_insights(spark, folder, out)}/insights").select(*INSIGHT_COLUMNS)
+
+
+def organisation_insight_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole run in one row: unusual and high-risk sender-months, communities and influencers of the entire graph."""
+    return spark.read.parquet(f"{_folder_insights(spark, folder, out)}/summary")
 
 
 def latest_labels(labels: DataFrame) -> DataFrame:
@@ -131,7 +147,5 @@ def strain_label_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def community_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Communities of correspondents by weighted modularity, numbered by smallest member."""
-    from mailgraph.plans.graph_build import mail_graph
-
-    g = mail_graph(spark, folder)
+    g = stored_mail_graph(spark, folder)
     return community.communities(g.nodes, g.edges)
