@@ -39,7 +39,7 @@ def _modularity(pairs: DataFrame, assign: DataFrame, strength: DataFrame, m: flo
 
 
 def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratch: str, tol: float, min_gain: float):
-    """Move nodes between communities while Q rises; returns (assignment, Q, rounds that helped)."""
+    """Move nodes between communities while Q rises; returns (assignment, gain in Q)."""
     strength = materialize(
         pairs.select(F.col("a").alias("node"), "w")
         .unionByName(pairs.select(F.col("b").alias("node"), "w"))
@@ -53,8 +53,7 @@ def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratc
     nbr = nbr.select(F.col("a").alias("i"), F.col("b").alias("j"), "w").unionByName(
         nbr.select(F.col("b").alias("i"), F.col("a").alias("j"), "w")
     )
-    improved = 0
-    stale = 0
+    start, stale = q, 0
     for r in count(1):
         tot = strength.join(assign, "node").groupBy("comm").agg(F.sum("k").alias("tot"))
         own = assign.select(F.col("node").alias("i"), F.col("comm").alias("own"))
@@ -93,13 +92,12 @@ def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratc
         proposal = materialize(proposal, f"{scratch}/assign-{r}")
         q_new = _modularity(pairs, proposal, strength, m)
         stale = 0 if q_new > q + min_gain else stale + 1
-        if q_new > q:
+        if q_new > q + tol:
             assign, q = proposal, q_new
-            improved += 1
         # Two rounds in a row give every node its turn.
         if stale == 2:
             break
-    return assign, q, improved
+    return assign, q - start
 
 
 def communities(
@@ -122,10 +120,10 @@ def communities(
     if m > 0:
         level_nodes = members.select("node").distinct()
         for level in count():
-            assign, _, improved = _local_moves(
+            assign, gain = _local_moves(
                 pairs, level_nodes, m, seed + level, f"{scratch}/level-{level}", tol, min_gain
             )
-            if improved == 0:
+            if gain == 0:
                 break
             members = materialize(
                 members.join(assign, "node").select("node_id", F.col("comm").alias("node")), f"{scratch}/members-{level + 1}"
@@ -137,6 +135,8 @@ def communities(
                 .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.sum("w").alias("w")),
                 f"{scratch}/pairs-{level + 1}",
             )
+            if gain < min_gain:
+                break
             level_nodes = assign.select(F.col("comm").alias("node")).distinct()
     smallest = members.groupBy("node").agg(F.min("node_id").alias("first"))
     numbered = global_rank(smallest, [F.asc("first")], name="_r").select(
