@@ -17,7 +17,7 @@ from mailgraph.sources.mail_store import MESSAGE_COLUMNS
 from mailgraph.sources.records import latest_node_records, merged_edge_records
 
 CSV = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
-TIMES = {name: "yyyy-MM-dd'T'HH:mm:ss" for name in ("timestampFormat", "timestampNTZFormat")}
+TIMES = {name: "yyyy-MM-dd'T'HH:mm:ss'Z'" for name in ("timestampFormat", "timestampNTZFormat")}
 MONTH_IN_NAME = r"(\d{4}_\d{2})[^/]*$"
 MONTH_IN_FOLDER = r"/month=(\d{4}_\d{2})/[^/]*$"
 
