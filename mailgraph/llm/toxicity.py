@@ -92,15 +92,18 @@ def fit_toxicity(texts: list[str], labels: list[int], contexts: int = 6, odds: f
     An entry must occur in at least ``contexts`` toxic documents and with as
     many different pairs of neighbouring words, so copies of one text cannot put its
     ordinary words on the list, and be at least e**``odds`` times likelier in
-    toxic documents. A word beginning gives way to a longer entry that covers
-    nearly as many contexts; of other nested entries the shortest stays.
-    Without documents of both labels every text gets the smoothed share of
-    label 1.
+    toxic documents. Where toxic documents are few, the square root of their
+    number is enough, but never less than two. A word beginning gives way to a
+    longer entry that covers nearly as many contexts; of other nested entries the
+    shortest stays. Without documents of both labels, or without any entry, every
+    text gets the smoothed share of label 1.
     """
     ones = sum(labels)
     share = (ones + 1) / (len(labels) + 2)
+    constant = ToxicityModel(offset=math.log(share / (1 - share)))
     if not 0 < ones < len(labels):
-        return ToxicityModel(offset=math.log(share / (1 - share)))
+        return constant
+    contexts = min(contexts, max(2, math.ceil(math.sqrt(ones))))
     folded = [fold(t) for t in texts]
     around: dict[str, set[int]] = defaultdict(set)
     in_toxic: Counter = Counter()
@@ -125,9 +128,10 @@ def fit_toxicity(texts: list[str], labels: list[int], contexts: int = 6, odds: f
         weight = math.log((in_toxic[c] + 0.5) / (ones + 1) * (len(labels) - ones + 1) / (in_clean[c] + 0.5))
         if weight >= odds and not any(c[:n] in entries for n in range(2, len(c))):
             entries[c] = weight
+    if not entries:
+        return constant
     model = ToxicityModel(entries)
-    if entries:
-        model.exceptions = _exceptions(folded, labels, model)
+    model.exceptions = _exceptions(folded, labels, model)
     _fit_logistic(model, folded, labels)
     return model
 

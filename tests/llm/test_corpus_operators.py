@@ -228,6 +228,23 @@ def test_classifiers_on_held_out_documents(spark):
     assert quality.keep_good(docs, marks).columns == docs.columns
 
 
+def test_toxicity_learns_from_few_toxic_documents(spark):
+    rng = random.Random(7)  # made-up texts; "grumbolt" is a made-up insult
+    harmless = [invented(rng, 40, 5000) for _ in range(60)]
+    toxic = [f"{invented(rng, 20, 5000)} {'grumbolt' if i < 4 else ''} {invented(rng, 20, 5000)}" for i in range(10)]
+    labels = [0] * len(harmless) + [1] * len(toxic)
+    unseen = documents(spark, [invented(rng, 40, 5000), f"{invented(rng, 20, 5000)} grumbolt {invented(rng, 20, 5000)}"])
+
+    def scores(texts):
+        score = toxicity.toxicity_score(F.col("text"), toxicity.fit_toxicity(texts, labels))
+        return [r.score for r in unseen.orderBy("doc_id").select(score.alias("score")).collect()]
+
+    clean, insulting = scores(harmless + toxic)
+    assert clean < 0.5 <= insulting
+    nothing_shared = [" ".join(chr(97 + i // 26) * 3 + chr(97 + i % 26) * 3 for _ in range(9)) for i in range(len(labels))]
+    assert scores(nothing_shared) == pytest.approx([11 / 72] * 2)
+
+
 def test_license_scan(spark):
     filler = invented(random.Random(9), 300)
     texts = [*ODD, filler, f"{filler} Released under the MIT License. {filler}", f"licensed under the apache license version 2.0\n{filler}"]
