@@ -29,8 +29,8 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies."""
-    return keep_one_of_each(docs, percent=85, shingle_words=5)
+    """One document of each group that shares at least 80 of 100 five-word shingles."""
+    return keep_one_of_each(docs, percent=80, shingle_words=5)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ documents in one node; a node picks two minwise hash functions and deals its
 documents to children by the minwise token that each function selects, so alike documents
 tend to stay together. Nodes small enough are compared exhaustively. A pair with the
 wanted similarity s survives a level with probability 1 - (1 - s q)**2, where
-q is its chance further down, which stays above 0.96 at s = 0.85; three trees
-together miss fewer than one such pair in ten thousand.
+q is its chance further down, which stays above 0.96 at s = 0.85 and above 0.93
+at s = 0.8. Three trees at 0.85 and four at 0.8 together miss fewer than one such
+pair in ten thousand.
 
 Comparisons inside a node use short sketches. Only pairs they propose are
 checked on the full sets: first along each node's strongest chain of pairs,
@@ -18,6 +19,7 @@ and no link that could join two groups is left out.
 from __future__ import annotations
 
 import hashlib
+import math
 from functools import reduce
 
 import numpy as np
@@ -29,10 +31,11 @@ from mailgraph.llm.components import connected_components
 from mailgraph.llm.shingles import shingler
 from mailgraph.session import materialize, new_scratch
 
-TREES, LEVELS, CHOICES = 3, 8, 8
+LEVELS, CHOICES = 8, 8
+MISS = 0.0001
 SKETCH = 128
 NODE_ROWS = 4096
-SKETCH_MARGIN = 0.13
+SKETCH_DEVIATIONS = 4.12
 FILTER_BITS = 1 << 23
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, tokens binary, sketch binary"
 
@@ -41,6 +44,19 @@ _FACTORS = (_random.integers(1, 1 << 31, SKETCH, np.uint32) * np.uint32(2) + np.
 _SHIFTS = _random.integers(0, 1 << 31, SKETCH, np.uint32)[:, None]
 
 
+def trees_for(similarity: float) -> int:
+    """Trees that together miss a pair of this similarity with a chance of ``MISS`` at most; each starts with other functions."""
+    kept = 1.0
+    for _ in range(LEVELS):
+        kept = 1 - (1 - similarity * kept) ** 2
+    return min(CHOICES // 2, math.ceil(math.log(MISS) / math.log(1 - kept))) if kept < 1 else 1
+
+
+def least_estimate(similarity: float) -> float:
+    """The lowest estimate by sketches at which a pair of this similarity is still checked on the full sets."""
+    return similarity - SKETCH_DEVIATIONS * math.sqrt(similarity * (1 - similarity) / SKETCH)
+
+
 def minwise(shingles: np.ndarray) -> np.ndarray:
     """The smallest hash of the set under each of ``SKETCH`` hash functions."""
     least = np.full(SKETCH, 0xFFFFFFFF, np.uint32)
@@ -72,14 +88,14 @@ def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SKETCH_SCHEMA)
 
 
-def _children(rows: DataFrame, level: int) -> DataFrame:
+def _children(rows: DataFrame, level: int, trees: int) -> DataFrame:
     """Deal documents (id, tokens and, below the roots, node) to the nodes of the next level: (node, id)."""
 
     def run(batches):
         for batch in batches:
             tokens = np.array([np.frombuffer(t.as_py(), np.uint32) for t in batch.column("tokens")], np.uint32)
             tokens = tokens.reshape(-1, LEVELS * CHOICES)[:, level * CHOICES : (level + 1) * CHOICES]
-            parents = [np.full(len(tokens), t, np.int64) for t in range(TREES)] if not level else [batch.column("node").to_numpy()]
+            parents = [np.full(len(tokens), t, np.int64) for t in range(trees)] if not level else [batch.column("node").to_numpy()]
             for parent in parents:
                 chosen = parent % (CHOICES // 2) * 2
                 for function in (0, 1):
@@ -237,7 +253,7 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle_words: int = 5, node
     documents branch on; those still larger at the deepest level are compared whole.
     """
     root = new_scratch(docs.sparkSession, "near-copies")
-    least = percent / 100 - SKETCH_MARGIN
+    least, trees = least_estimate(percent / 100), trees_for(percent / 100)
     sketches = materialize(_sketches(docs, shingle_words), f"{root}/sketches")
     whole = sketches.where("doc_id is not null and n_shingles > 0")
     alone = F.min(F.struct("doc_id", "tokens", "sketch")).alias("one")
@@ -256,7 +272,7 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle_words: int = 5, node
         sets = [np.frombuffer(s, np.uint64) for s in shingles]
         return [(ids[i], ids[j]) for i, j in links_between_groups(sets, _matrix(sketches), groups, least, percent)]
 
-    nodes = materialize(_shared(_children(kinds, 0)), f"{root}/nodes-0")
+    nodes = materialize(_shared(_children(kinds, 0, trees)), f"{root}/nodes-0")
     links = components = None
     compared = []
     for level in range(LEVELS):
@@ -274,7 +290,7 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle_words: int = 5, node
         large = _divided(nodes.where(F.col("size") > node_rows), components)
         if large.isEmpty():
             break
-        nodes = materialize(_shared(_children(large.join(kinds, "id"), level + 1)), f"{root}/nodes-{level + 1}")
+        nodes = materialize(_shared(_children(large.join(kinds, "id"), level + 1, trees)), f"{root}/nodes-{level + 1}")
 
     nodes = reduce(DataFrame.unionAll, [_divided(small.where("size > 2"), components) for small in compared])
     apart = _in_nodes(nodes.join(kinds, "id"), ["sketch"], candidates, "node long, id long, component long")

@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from mailgraph.llm import language_model, license_scan, near_copies, packing, quality, token_store, top_k, toxicity
 from mailgraph.llm import transducer, vector_links
 from mailgraph.llm.components import connected_components
@@ -126,6 +127,16 @@ def test_near_copies_equal_all_pairs(spark, node_rows):
     assert near_copies.near_copies(documents(spark, [])).count() == 0
 
 
+def test_training_data_keeps_one_of_looser_copies(spark):
+    words = invented(random.Random(3), 204, 5000).split()
+    copy = list(words)
+    for at in (20, 60, 100, 140):  # each edit changes 5 of 200 shingles: a similarity of 180 / 220
+        copy[at] = "edited"
+    docs = documents(spark, [" ".join(words), " ".join(copy), invented(random.Random(4), 204, 5000)])
+    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()} == {0, 2}
+    assert near_copies.keep_one_of_each(docs, percent=85).count() == 3
+
+
 def test_components_of_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (51, 51), (None, 3)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
