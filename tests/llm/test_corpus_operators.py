@@ -261,3 +261,28 @@ def test_license_scan(spark):
     texts = [*ODD, filler, f"{filler} Released under the MIT License. {filler}", f"licensed under the apache license version 2.0\n{filler}"]
     rows = license_scan.scan_licenses(documents(spark, texts)).collect()
     assert {(r.doc_id, r.license) for r in rows} == {(len(ODD) + 1, "MIT"), (len(ODD) + 2, "Apache-2.0")}
+
+
+def test_license_variants_are_told_apart():
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    )
+    gnu = "it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = {
+        "BSD-2-Clause": bsd + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS",
+        "BSD-3-Clause": bsd + "3. Neither the name of the copyright holder nor the names of its contributors may be used",
+        "BSD-2-Clause OR BSD-3-Clause": bsd[:150],
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-3.0": gnu.format("General", 3),
+        "LGPL-2.1": gnu.format("Lesser General", 2.1),
+        "LGPL-3.0": gnu.format("Lesser General", 3),
+        "AGPL-3.0": gnu.format("Affero General", 3),
+        "CC-BY-SA-4.0": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    finder = license_scan.NoticeFinder(license_scan.NOTICES, 0.8)
+    found = finder.find([f"some words before {t} and some behind" for t in texts.values()])
+    assert [(text, name) for text, name, *_ in found] == list(enumerate(texts))
