@@ -1,10 +1,11 @@
 """A hidden Markov language model trained by Baum-Welch over all training texts.
 
 Words have smoothed base probabilities from corpus-wide counts. Hidden states
-shift the probability of each of the most frequent words, and of all other
-words as one group, so the model has a fixed number of parameters whatever the
+shift the probability of every word of the training texts. What the states emit
+is a table keyed by word: texts lie in blocks with a word list each, and every
+round joins the table to those lists, so no task and no driver holds the whole
 vocabulary. A text's probability is its base probability times the forward
-recursion over those shifts.
+recursion over the shifts.
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgraph.llm.shingles import words
-from mailgraph.session import materialize, new_scratch
+from mailgraph.session import materialize, new_scratch, remove_own_folder
 
 STATES = 8
+STATE_NAMES = [f"s{s}" for s in range(STATES)]
 FREQUENT = 65_535
 LONGEST_FREQUENT_WORD = 64
 END = b" end"  # no word has a blank
 COUNTER_WORDS = 400_000
 SEGMENT, SEGMENTS_AT_ONCE = 512, 1000
+BLOCK_TOKENS = 500_000
 PRIOR = 200.0
 FIRST_TEXTS, FIRST_ROUNDS, ROUNDS = 1000, 25, 3
 
@@ -138,54 +141,99 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _encoded(docs: DataFrame, frequent: dict[bytes, int], logs: np.ndarray) -> DataFrame:
-    """Texts as group numbers, with the summed log counts of their frequent words and the list of the others."""
+def _first_texts(training: DataFrame, frequent: dict[bytes, int]) -> list[np.ndarray]:
+    """A repeatable sample of texts as numbers of frequent words; all other words have one number."""
 
     def run(batches):
-        other = len(frequent)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids, known, sums, rare = [], [], [], []
-                for text in part.column("text"):
-                    tokens = [*words(text.as_py()), END]
-                    own = np.fromiter(map(frequent.get, tokens, repeat(other)), np.uint16, len(tokens))
-                    outside = np.flatnonzero(own == other).tolist()
-                    ids.append(own.tobytes())
-                    known.append(len(tokens) - len(outside))
-                    sums.append(float(logs[own].sum()))
-                    rare.append([tokens[i] for i in outside])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), pa.array(ids, pa.binary()), pa.array(known, pa.int64()),
-                     pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-                    ["doc_id", "held_out", "ids", "known", "log_sum", "rare"],
-                )
-
-    schema = "doc_id long, held_out boolean, ids binary, known long, log_sum double, rare array<binary>"
-    return docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
-
-
-def _counted(training: DataFrame, model: HiddenMarkov) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of all training texts, summed over tasks by Spark."""
-    groups, k = model.shift.shape
+            ids = [np.fromiter(map(frequent.get, [*words(t.as_py()), END], repeat(len(frequent))), np.uint16).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+
+    sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(FIRST_TEXTS).select("text")
+    return [np.frombuffer(r.ids, np.uint16) for r in sample.mapInArrow(run, "ids binary").collect()]
+
+
+def _blocks(docs: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
+    """Rows of many texts each: their words as numbers in the block's own list, and each listed word's number in ``frequent``."""
 
     def run(batches):
-        total = None
+        listed, texts, size = {}, [], 0
         for batch in batches:
-            own = expected_counts(model, [np.frombuffer(i.as_py(), np.uint16) for i in batch.column("ids")])
-            total = own if total is None else tuple(a + b for a, b in zip(total, own))
-        if total:
-            starts, moves, emitted = total
-            rows = np.concatenate([emitted, moves, starts[None]])
-            used = np.flatnonzero(rows.any(1))
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(rows[used, s]) for s in range(k))], ["part", *names])
-
-    names = [f"s{s}" for s in range(k)]
-    counts = training.select("ids").mapInArrow(run, ", ".join(["part long", *(f"{n} double" for n in names)]))
-    summed = counts.groupBy("part").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
-    rows = np.zeros((groups + k + 1, k))
-    rows[summed.part.to_numpy(np.int64)] = summed[names].to_numpy(float)
-    return rows[-1], rows[groups:-1], rows[:groups]
+            for doc_id, held_out, text in zip(*(batch.column(c) for c in ("doc_id", "held_out", "text"))):
+                tokens = [*words(text.as_py()), END]
+                ids = np.fromiter((listed.setdefault(w, len(listed)) for w in tokens), np.uint32, len(tokens))
+                texts.append((doc_id.as_py(), held_out.as_py(), len(tokens), ids.tobytes()))
+                size += len(tokens)
+                if size >= BLOCK_TOKENS:
+                    yield block(listed, texts)
+                    listed, texts, size = {}, [], 0
+        if texts:
+            yield block(listed, texts)
+
+    def block(listed: dict[bytes, int], texts: list[tuple]) -> pa.RecordBatch:
+        doc_ids, held_out, lengths, ids = zip(*texts)
+        groups = np.fromiter((frequent.get(w, len(frequent)) for w in listed), np.uint16, len(listed))
+        values = [list(listed), groups.tobytes(), doc_ids, held_out, lengths, b"".join(ids)]
+        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
+
+    names = ["words", "groups", "doc_ids", "held_out", "lengths", "ids"]
+    kinds = [pa.list_(pa.binary()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
+    schema = "words array<binary>, groups binary, doc_ids array<long>, held_out array<boolean>, lengths array<long>, ids binary"
+    return docs.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+@dataclass
+class Training:
+    """What tasks need besides the tables: ``total`` has each state's emissions, ``first`` the shifts before any were counted."""
+
+    start: np.ndarray
+    move: np.ndarray
+    all_tokens: int
+    total: np.ndarray | None = None
+    first: np.ndarray | None = None
+
+    def of_block(self, block: dict, listed: pa.Table) -> tuple[HiddenMarkov, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The model over a block's word list, the words' training counts and ids, and the texts."""
+        listed = listed.sort_by("at")
+        n, word_id = listed["n"].to_numpy(), listed["word_id"].to_numpy()
+        if self.total is None:
+            shift = self.first[np.frombuffer(block["groups"], np.uint16)]
+        else:
+            base = ((n + 1) / self.all_tokens)[:, None]
+            emitted = np.stack([listed[s].to_numpy() for s in STATE_NAMES], 1)
+            shift = (emitted + PRIOR * base) / (self.total + PRIOR) / base
+        texts = np.split(np.frombuffer(block["ids"], np.uint32), np.cumsum(block["lengths"])[:-1])
+        return HiddenMarkov(self.start, self.move, shift), n, word_id, texts
+
+
+def _with_words(blocks: DataFrame, listed: DataFrame, emitted: DataFrame | None, run, schema: str) -> DataFrame:
+    """Call ``run`` on each block and its word list with what the states emit of those words."""
+    if emitted is not None:
+        listed = listed.join(emitted, "word_id", "left").fillna(0.0, STATE_NAMES)
+    return blocks.drop("words").groupBy("block").cogroup(listed.groupBy("block")).applyInArrow(run, schema)
+
+
+def _counted(blocks: DataFrame, listed: DataFrame, emitted: DataFrame | None, model: Training, path: str) -> tuple[DataFrame, Training]:
+    """One round of Baum-Welch over all training texts: what the states emit, by word, and the next model."""
+
+    def run(block: pa.Table, own: pa.Table) -> pa.Table:
+        block = block.to_pylist()[0]
+        hidden, _, word_id, texts = model.of_block(block, own)
+        starts, moves, emissions = expected_counts(hidden, [t for t, out in zip(texts, block["held_out"]) if not out])
+        used = np.flatnonzero(emissions.any(1))
+        rows = np.concatenate([emissions[used], moves, starts[None]])
+        ids = np.concatenate([word_id[used], -1 - np.arange(STATES + 1)])
+        return pa.table([pa.array(ids, pa.int64()), *(pa.array(c) for c in rows.T)], ["word_id", *STATE_NAMES])
+
+    counts = _with_words(blocks, listed, emitted, run, ", ".join(["word_id long", *(f"{s} double" for s in STATE_NAMES)]))
+    counts = materialize(counts.groupBy("word_id").agg(*(F.sum(s).cast("float").alias(s) for s in STATE_NAMES)), path)
+    rows = np.zeros((STATES + 1, STATES))
+    for r in counts.where("word_id < 0").collect():
+        rows[-1 - r.word_id] = r[1:]
+    emitted = counts.where("word_id >= 0")
+    total = np.array(emitted.agg(*(F.coalesce(F.sum(s), F.lit(0.0)) for s in STATE_NAMES)).first(), float)
+    starts, moves = rows[-1] + 1, rows[:-1] + 0.1
+    return emitted, Training(starts / starts.sum(), moves / moves.sum(1, keepdims=True), model.all_tokens, total)
 
 
 def score_texts(docs: DataFrame, held_out: Column, rounds: int = ROUNDS) -> DataFrame:
@@ -201,36 +249,37 @@ def score_texts(docs: DataFrame, held_out: Column, rounds: int = ROUNDS) -> Data
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string")
     )
-    counts = materialize(_word_counts(rows.where("not held_out")), f"{scratch}/counts")
+    training = rows.where("not held_out")
+    counts = materialize(_word_counts(training).withColumn("word_id", F.monotonically_increasing_id()), f"{scratch}/counts")
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.where(F.octet_length("word") <= LONGEST_FREQUENT_WORD).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent = {bytes(r.word): i for i, r in enumerate(top)}
-    own = np.array([r.n + 1 for r in top] + [1], float)
-    base = own / (n + v + 1)
+    base = np.array([r.n + 1 for r in top] + [1], float) / (n + v + 1)
     base[-1] = max(1 - base[:-1].sum(), 1 / (n + v + 1))
-    encoded = materialize(_encoded(rows, frequent, np.log10(own)), f"{scratch}/encoded")
-
-    training = encoded.where("not held_out")
-    sample = training.orderBy(F.xxhash64("row")).limit(FIRST_TEXTS).select("ids").collect()
-    model = first_model([np.frombuffer(r.ids, np.uint16) for r in sample], base)
-    for _ in range(rounds):
-        model = updated(_counted(training, model), base)
-
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word")
-    rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"), F.count("*").alias("rare_known"))
-
-    def shifted(batches):
-        for batch in batches:
-            texts = [np.frombuffer(i.as_py(), np.uint16) for i in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array([len(t) for t in texts], pa.int64()),
-                 pa.array(log_shift(model, texts) / math.log(10))], [*kept, "n_tokens", "shift"])
-
-    kept = ["row", "doc_id", "held_out", "known", "log_sum"]
-    scored = encoded.select(*kept, "ids").mapInArrow(
-        shifted, "row long, doc_id long, held_out boolean, known long, log_sum double, n_tokens long, shift double")
-    sums = F.col("log_sum") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * math.log10(n + v + 1)
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"), sums.alias("base_score"), (sums + F.col("shift")).alias("score"),
-    )
+    first = first_model(_first_texts(training, frequent), base)
+
+    blocks = materialize(_blocks(rows, frequent), f"{scratch}/blocks")
+    listed = blocks.select("block", F.posexplode("words").alias("at", "word")).join(counts, "word", "left")
+    # Words outside the training texts get ids below zero, spread so that later joins deal them to all tasks.
+    unseen = -1 - F.shiftrightunsigned(F.xxhash64("word"), 1)
+    listed = listed.select("block", "at", F.coalesce("word_id", unseen).alias("word_id"), F.coalesce("n", F.lit(0)).alias("n"))
+    listed = materialize(listed, f"{scratch}/listed")
+    emitted, model = None, Training(first.start, first.move, n + v + 1, first=first.shift)
+    for i in range(rounds):
+        emitted, model = _counted(blocks, listed, emitted, model, f"{scratch}/emitted-{i}")
+        if i:
+            remove_own_folder(docs.sparkSession, f"{scratch}/emitted-{i - 1}")
+
+    def score(block: pa.Table, own: pa.Table) -> pa.Table:
+        block = block.to_pylist()[0]
+        hidden, seen, _, texts = model.of_block(block, own)
+        logs = np.log10((seen + 1) / model.all_tokens)
+        sums = np.array([logs[t].sum() for t in texts])
+        known = [int((seen[t] > 0).sum()) for t in texts]
+        columns = [block["doc_ids"], block["held_out"], block["lengths"], known, [n] * len(texts), sums, sums + log_shift(hidden, texts) / math.log(10)]
+        kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return _with_words(blocks, listed, emitted, score, schema)

@@ -199,6 +199,17 @@ def test_language_model(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 10 * len(unseen)
 
 
+def test_rare_words_tell_the_state(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 20)
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 3000)
+    rng = random.Random(5)  # ten frequent words of each kind, then many rare ones that occur with them only
+    texts = [" ".join(f"{kind}{rng.randrange(10) if rng.random() < 0.5 else rng.randrange(10, 200)}" for _ in range(80)) for kind in "ab" * 100]
+    texts += [" ".join(f"{kind}{rng.randrange(10, 200)}" for _ in range(80)) for kind in "ab" * 10]
+    rows = language_model.score_texts(documents(spark, texts), F.col("doc_id") >= 200).where("held_out").collect()
+    assert len(rows) == 20
+    assert sum(r.score - r.base_score for r in rows) > 10 * len(rows)
+
+
 def test_forward_recursion_sums_all_paths():
     rng = np.random.default_rng(0)
     move = rng.dirichlet(np.ones(2), 2)
