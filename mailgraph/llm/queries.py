@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailgraph.llm import language_model, license_scan, near_copies, packing, quality, token_store, top_k, toxicity, transducer, vector_links
+from mailgraph.llm import centroids, language_model, license_scan, near_copies, packing, quality, resampling, token_store, top_k, toxicity
+from mailgraph.llm import transducer, tree_bpe, vector_links
 from mailgraph.llm.labelled import held_out
 from mailgraph.session import new_scratch
 
@@ -84,3 +85,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a hidden Markov model trained on six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Assign every embedding to one of 40 centroids, moved five times."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"), clusters=40, rounds=5, dims=64, scale=256)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by how much its words look like the benchmark's and draw a quarter of the longer ones."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=25)
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with word-end BPE, decode the ids again and return digests of both."""
+    file = _tokenizer("word_bpe_49k.json")
+    texts = tree_bpe.decode(tree_bpe.encode(_table(spark, folder, "documents"), file), file)
+    return texts.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
