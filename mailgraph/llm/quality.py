@@ -25,7 +25,7 @@ from mailgraph.llm.memo import Memo
 
 BUCKETS = 1 << 17
 REPEAT = "\x00repeat"
-MEMO_WORDS = 300_000
+MEMO_BYTES = 64 << 20
 
 
 def subwords(word: str) -> list[str]:
@@ -120,7 +120,7 @@ def _word_logits(logits: bytes) -> Memo:
         grams = subwords(word)
         return sum(of_bucket[bucket(g)] for g in grams) / len(grams)
 
-    return Memo(compute, MEMO_WORDS)
+    return Memo(compute, MEMO_BYTES)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

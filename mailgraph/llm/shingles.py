@@ -9,7 +9,7 @@ import xxhash
 
 from mailgraph.llm.memo import Memo
 
-MEMO_WORDS = 300_000
+MEMO_BYTES = 64 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,7 +30,7 @@ class Shingler:
 
     def __init__(self, size: int = 5):
         self.size = size
-        self.hashes = Memo(xxhash.xxh64_intdigest, MEMO_WORDS)
+        self.hashes = Memo(xxhash.xxh64_intdigest, MEMO_BYTES)
 
     def sequence(self, tokens: list[bytes]) -> np.ndarray:
         """The shingles in order. Fewer words than a shingle has are one shingle, no words none."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mailgraph.llm.word_ids import encoded_batches, word_ids
 
 SHARD_TOKENS = 1 << 18
-ROUNDS, PAIRS_A_ROUND, LEAST_USES = 5, 1024, 8
+PAIRS_A_ROUND, LEAST_USES = 1024, 8
 SLOTS = 1 << 16
 
 SHARD_SCHEMA = (
@@ -36,7 +36,7 @@ def compress(ids: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
     frequent enough to pay for its rule.
     """
     symbols, rules = ids.astype(np.int64), np.empty((0, 2), np.int64)
-    for _ in range(ROUNDS):
+    while True:
         left, right = symbols[:-1], symbols[1:]
         slot = (left * 40503 + right * 2654435761 >> 5) & (SLOTS - 1)
         load = np.bincount(slot, minlength=SLOTS)

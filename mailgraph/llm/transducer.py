@@ -27,7 +27,7 @@ from mailgraph.llm.word_ids import blank_chunks
 
 # How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_CHUNKS, MAX_STATES = 600_000, 300_000
+MEMO_BYTES, SEAM_BYTES, MAX_STATES = 128 << 20, 64 << 20, 300_000
 NEVER = 1 << 62
 
 
@@ -44,8 +44,8 @@ class BytePairTransducer:
         self.starts = {token[:n] for token in ranks for n in range(1, len(token))}
         self.split = regex.compile(pattern).findall
         self.edges: dict[int, tuple[list[int], list[int]]] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.memo = Memo(self._follower, MEMO_CHUNKS)
+        self.fits = Memo(self._seam_of, SEAM_BYTES)
+        self.memo = Memo(self._follower, MEMO_BYTES)
         self._forget_states()
 
     def _forget_states(self) -> None:
@@ -69,10 +69,11 @@ class BytePairTransducer:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens leaves the seam between them open."""
-        known = self.fits.get((left, right))
-        if known is None:
-            known = self.fits[left, right] = self._seam_stays(self._chains(left)[0], self._chains(right)[1])
-        return known
+        return self.fits[left, right]
+
+    def _seam_of(self, pair: tuple[int, int]) -> bool:
+        left, right = pair
+        return self._seam_stays(self._chains(left)[0], self._chains(right)[1])
 
     def _seam_stays(self, ending: list[int], beginning: list[int]) -> bool:
         i = j = 0

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from mailgraph.llm.memo import Memo
 
-MEMO_CHUNKS = 350_000
+MEMO_BYTES = 160 << 20
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
 # One word of Latin-1 letters with ASCII punctuation behind it: the tokenizer cuts it there and nowhere else.
@@ -46,7 +46,7 @@ class WordIds:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.blank_leads = blank_leads
-        self.memo = Memo(self._follower, MEMO_CHUNKS)
+        self.memo = Memo(self._follower, MEMO_BYTES)
 
     def encode(self, text: str) -> bytes:
         head, *rest = blank_chunks(text) if self.blank_leads else text.split(" ")
