@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from mailgraph.llm.memo import Memo
 
-MEMO_BYTES = 160 << 20
+MEMO_BYTES, PART_BYTES = 112 << 20, 64 << 20
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
 # One word of Latin-1 letters with ASCII punctuation behind it: the tokenizer cuts it there and nowhere else.
@@ -47,9 +47,10 @@ class WordIds:
         self.model = self.tokenizer.model
         self.blank_leads = blank_leads
         self.memo = Memo(self._follower, MEMO_BYTES)
+        self.parts = Memo(self._by_model, PART_BYTES)
 
     def encode(self, text: str) -> bytes:
-        head, *rest = blank_chunks(text) if self.blank_leads else text.split(" ")
+        head, *rest = blank_chunks(text) if self.blank_leads else text.replace("\n", " ").split(" ")
         return self._by_library(head) + b"".join(map(self.memo.__getitem__, rest))
 
     def _by_library(self, chunk: str) -> bytes:
@@ -61,11 +62,13 @@ class WordIds:
         if not plain:
             return self._by_library(" " + chunk if self.blank_leads else chunk)
         word, marks = plain.groups()
-        ids = array("I")
-        for part in (" " + word if self.blank_leads else word.lower(), marks):
-            if part:
-                ids.extend([t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_CHARS))])
-        return ids.tobytes()
+        ids = self.parts[" " + word if self.blank_leads else word.lower()]
+        return ids + self.parts[marks] if marks else ids
+
+    def _by_model(self, part: str) -> bytes:
+        """The ids of a word or of the marks behind it, which the tokenizer never joins."""
+        spelled = part.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
 
 @lru_cache(maxsize=2)
