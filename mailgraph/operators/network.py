@@ -206,3 +206,22 @@ def edge_source_buckets(edge_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("edges"),
         F.count_distinct("source").alias("sources"),
     )
+
+
+def weighted_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """node_id, name, indegree, outdegree, in_weight, out_weight of every address in ``nodes`` or ``edges``.
+
+    ``edges`` has each directed pair once. Both ends of an edge and the node rows
+    meet in one aggregate, so people without edges stay, with zeros, and addresses
+    known from edges alone have no name. A loop counts on both sides.
+    """
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    no_name = F.lit(None).cast("string").alias("name")
+    sides = [
+        nodes.select("node_id", "name", *(zero.alias(f"c{i}") for i in range(4))),
+        edges.select(F.col("source"), no_name, zero, one, zero, F.col("weight")),
+        edges.select(F.col("target"), no_name, one, zero, F.col("weight"), zero),
+    ]
+    names = ["indegree", "outdegree", "in_weight", "out_weight"]
+    rows = sides[0].unionAll(sides[1]).unionAll(sides[2])
+    return rows.groupBy("node_id").agg(F.max("name").alias("name"), *(F.sum(f"c{i}").alias(n) for i, n in enumerate(names)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailgraph.operators import features, messages as msg_ops
+from mailgraph.session import new_scratch
+from mailgraph.sources.exchange import ARCHIVE_COLUMNS, read_message_archive, write_message_archive
 from mailgraph.sources.mail_store import read_messages
 
 # DuckDB text: distinct stored rows and the parsed wall clock.
@@ -102,3 +104,18 @@ SELECT trim(sender) AS sender, count(*) AS messages,
        count(*) FILTER (WHERE hour(t) < 8 OR hour(t) >= 18 OR dayofweek(t) IN (0, 6))::DOUBLE / count(*) AS share
 FROM dated WHERE t IS NOT NULL AND trim(coalesce(sender, '')) <> '' GROUP BY 1
 """
+
+
+def exchange_message_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the stored messages as monthly CSV files for other tools and load them back from those files alone."""
+    out = out or new_scratch(spark, "message-archive")
+    write_message_archive(read_messages(spark, folder, ["month", *ARCHIVE_COLUMNS]), out)
+    return read_message_archive(spark, out)
+
+
+EXCHANGE_MESSAGE_ARCHIVE_SQL = """
+SELECT month, coalesce(message_id, '') AS message_id, coalesce(date, '') AS date, coalesce(sender, '') AS sender,
+       coalesce(recipients, '') AS recipients, coalesce(cc, '') AS cc, coalesce(bcc, '') AS bcc,
+       coalesce(subject, '') AS subject, coalesce(body, '') AS body
+FROM (SELECT DISTINCT * FROM mail_messages)
+"""

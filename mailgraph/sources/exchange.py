@@ -1,8 +1,7 @@
 """Text files that other mail tools read and write: monthly CSV, edge CSV and node lines of JSON.
 
 All CSV files have a header line, quote marks doubled inside quoted fields,
-and may hold line ends inside a field, as message bodies do. Files read
-together have the same columns.
+and may hold line ends inside a field, as message bodies do.
 """
 
 from __future__ import annotations
@@ -13,10 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgraph.functions.text import source_bucket
+from mailgraph.sources.csv_files import read_csv_files, write_csv_files
 from mailgraph.sources.mail_store import MESSAGE_COLUMNS
-from mailgraph.sources.records import latest_node_records, merged_edge_records
+from mailgraph.sources.records import latest_node_records, merged_edge_records, repaired_weight, resolved_address
 
-CSV = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV = {
+    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 TIMES = {name: "yyyy-MM-dd'T'HH:mm:ss'Z'" for name in ("timestampFormat", "timestampNTZFormat")}
 MONTH_IN_NAME = r"(\d{4}_\d{2})[^/]*$"
 MONTH_IN_FOLDER = r"/month=(\d{4}_\d{2})/[^/]*$"
@@ -57,6 +60,55 @@ def read_message_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumns({"path": digest, "received_at": F.lit(None).cast("timestamp")}).select(*MESSAGE_COLUMNS)
 
 
+ARCHIVE_COLUMNS = ["message_id", "date", "sender", "recipients", "cc", "bcc", "subject", "body"]
+ARCHIVE_NAME = r"^processed_emails_(.+)\.csv$"
+
+
+def write_message_archive(messages: DataFrame, folder: str) -> None:
+    """Write each month's messages into its own file ``processed_emails_<month>.csv``.
+
+    A rerun replaces the files of the months it has and leaves others alone.
+    Messages without a month go into ``processed_emails_unknown.csv``.
+    """
+    name = F.concat(F.lit("processed_emails_"), F.coalesce("month", F.lit("unknown")), F.lit(".csv"))
+    write_csv_files(messages, folder, name, ARCHIVE_COLUMNS)
+
+
+def read_message_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages of such an archive: month, from the file's name, and the eight columns as text, never null."""
+    rows = read_csv_files(spark, folder, ARCHIVE_COLUMNS)
+    return rows.select(F.regexp_extract("file", ARCHIVE_NAME, 1).alias("month"), *ARCHIVE_COLUMNS).fillna("", ARCHIVE_COLUMNS)
+
+
+def read_graph_export(spark: SparkSession, nodes: str, edges: str) -> tuple[DataFrame, DataFrame]:
+    """Nodes (node_id, name) and edges (source, target, weight) of a graph export in the present or the older layout.
+
+    ``nodes`` is a folder or file with lines of JSON, or ``.csv`` in the older
+    layout, whose address column is ``id``. The record with the largest
+    ``rec_no``, or else the last one, gives an address its name. ``edges`` holds CSV
+    files; each file's header tells its layout. Weights of a pair add up over all
+    files with contact dates. Files without them are older: there the last row of a
+    pair counts, and a missing weight is 1. Missing files fail the load.
+    """
+    if nodes.endswith(".csv"):
+        records = read_csv_files(spark, nodes, ["node_id", "id", "name", "rec_no"]).withColumn("at", F.struct("file", "place"))
+    else:
+        fields = "node_id string, id string, name string, rec_no string"
+        records = spark.read.schema(fields).json(nodes).withColumn("at", _file_order())
+    order = F.struct(F.col("rec_no").try_cast("long"), "at")
+    people = records.select(resolved_address().alias("node_id"), "name", order.alias("at")).where("node_id <> ''")
+    people = people.groupBy("node_id").agg(F.max_by("name", "at").alias("name"))
+
+    rows = read_csv_files(spark, edges, ["source", "target", "weight", "first_seen"]).where("source <> '' and target <> ''")
+    older, weight = F.col("first_seen").isNull(), repaired_weight(F.col("weight"))
+    pairs = rows.groupBy("source", "target").agg(
+        F.sum(F.when(~older, weight)).alias("summed"),
+        F.max_by(F.when(older, weight), F.when(older, F.struct("file", "place"))).alias("last"),
+    )
+    total = F.coalesce("summed", F.lit(0)) + F.coalesce("last", F.lit(0))
+    return people, pairs.select("source", "target", total.cast("long").alias("weight"))
+
+
 def read_edge_csv(spark: SparkSession, path: str) -> DataFrame:
     """One edge for each source and target over all files; see ``merged_edge_records``.
 

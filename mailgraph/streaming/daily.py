@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgraph.functions.dates import iso_wall_clock
-from mailgraph.streaming.sinks import latest_version, once_by_path, upsert_batch
+from mailgraph.sources.change_log import latest_rows
+from mailgraph.streaming.sinks import once_by_path, upsert_batch
 
 
 def daily_updates(stream: DataFrame, score: str = "compound") -> DataFrame:
@@ -36,5 +37,5 @@ def run_daily_sentiment(stream: DataFrame, table: str, checkpoint: str, score: s
         .start()
     )
     query.awaitTermination()
-    final = latest_version(stream.sparkSession, table)
+    final = latest_rows(stream.sparkSession, table, ["day"])
     return final.select("day", "total_emails", (F.col("sum_c") / F.col("total_emails")).alias("avg_compound")).orderBy("day")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgraph.operators.network import deliveries
-from mailgraph.streaming.sinks import latest_version, once_by_path, upsert_batch
+from mailgraph.sources.change_log import latest_rows
+from mailgraph.streaming.sinks import once_by_path, upsert_batch
 
 
 def edge_updates(stream: DataFrame) -> DataFrame:
@@ -32,4 +33,4 @@ def run_edge_upsert(stream: DataFrame, table: str, checkpoint: str) -> DataFrame
         .start()
     )
     query.awaitTermination()
-    return latest_version(stream.sparkSession, table)
+    return latest_rows(stream.sparkSession, table, ["source", "target"])

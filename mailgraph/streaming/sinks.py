@@ -1,42 +1,17 @@
-"""An upsert sink for streaming aggregates: a Parquet table kept as one version per micro-batch.
+"""An upsert sink for streaming aggregates.
 
-Each micro-batch's changed rows (full running values from the streaming
-aggregation state) replace the rows with the same key. Version N is
-computed only from version N−1 and batch N and written to its own folder,
-so when Structured Streaming replays batch N after a restart, the same
-version is rewritten: no row is lost or doubled.
+Each micro-batch brings the full running values of the keys it touched, and
+only those rows are written. Structured Streaming replays a micro-batch after
+a stop; one whose rows are already complete is skipped, so no row is lost or doubled.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from mailgraph.session import path_exists, remove_own_folder
-
-_VERSION = re.compile(r"version=(\d+)$")
-
-
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    if not path_exists(spark, table):
-        return []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(table)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for st in fs.listStatus(jpath):
-        m = _VERSION.search(st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
-def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest complete version of an upserted table, or None before the first batch."""
-    v = _versions(spark, table)
-    return spark.read.parquet(f"{table.rstrip('/')}/version={v[-1]}") if v else None
+from mailgraph.sources.change_log import append_changes, compact
 
 
 def once_by_path(stream: DataFrame) -> DataFrame:
@@ -50,15 +25,6 @@ def once_by_path(stream: DataFrame) -> DataFrame:
 
 
 def upsert_batch(batch: DataFrame, epoch_id: int, table: str, keys: Sequence[str]) -> None:
-    """Replace rows of ``table`` by ``keys`` with the rows of ``batch`` (one micro-batch)."""
-    spark = batch.sparkSession
-    table = table.rstrip("/")
-    older = [v for v in _versions(spark, table) if v < epoch_id]
-    if older:
-        prev = spark.read.parquet(f"{table}/version={older[-1]}")
-        merged = prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch.select(*prev.columns))
-    else:
-        merged = batch
-    merged.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
-    for v in older[:-1]:
-        remove_own_folder(spark, f"{table}/version={v}")
+    """Let the rows of one micro-batch replace those of ``table`` with the same ``keys``."""
+    append_changes(batch, table, number=epoch_id)
+    compact(batch.sparkSession, table, keys)
