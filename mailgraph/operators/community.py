@@ -5,9 +5,13 @@ graph (weights of both directions summed; a loop counts twice in a node's
 strength). Each round, a hash-chosen half of the nodes (the half changes
 every round, so neighbours rarely swap into each other's communities) moves
 to the neighbouring community with the best modularity gain. The round is
-kept only if Q rises. When no round helps, communities are contracted into
-single nodes and the moves repeat on the smaller graph. Isolated nodes stay
-alone. Communities are numbered 0, 1, … by their smallest member.
+kept only if Q rises. When it doesn't pay, a careful round follows: of all
+nodes only those move whose gain is the highest at both the community they
+leave and the one they join. Such moves don't disturb each other, so Q rises by
+the sum of their gains. When that doesn't pay either, communities are contracted
+into single nodes, which move the same way, and then the original nodes are
+looked at again, as some now sit better elsewhere. Isolated nodes stay alone.
+Communities are numbered 0, 1, … by their smallest member.
 
 All state lives in DataFrames written to the work folder each round; the
 driver reads only Q.
@@ -38,8 +42,18 @@ def _modularity(pairs: DataFrame, assign: DataFrame, strength: DataFrame, m: flo
     return got.get("inside", 0.0) / m - got.get("squares", 0.0) / (4.0 * m * m)
 
 
-def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratch: str, tol: float, min_gain: float):
-    """Move nodes between communities while Q rises; returns (assignment, gain in Q)."""
+def _without_conflicts(offers: DataFrame) -> DataFrame:
+    """Of the moves (i, own, to, gain), those with the highest gain among all that touch either of their communities."""
+    offers = offers.withColumn("rank", F.struct("gain", F.xxhash64("i").alias("h"), "i"))
+    top = offers.select("rank", F.explode(F.array("own", "to")).alias("c")).groupBy("c").agg(F.max("rank").alias("top"))
+    for side in ("own", "to"):
+        offers = offers.join(top.select(F.col("c").alias(side), F.col("top").alias("rank")), [side, "rank"], "left_semi")
+    return offers
+
+
+def _local_moves(pairs: DataFrame, start: DataFrame, m: float, seed: int, scratch: str, tol: float, min_gain: float):
+    """Move nodes between communities while Q rises; from ``start`` (node, comm) to (assignment, gain in Q)."""
+    nodes = start.select("node")
     strength = materialize(
         pairs.select(F.col("a").alias("node"), "w")
         .unionByName(pairs.select(F.col("b").alias("node"), "w"))
@@ -47,13 +61,13 @@ def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratc
         .join(nodes, "node", "right").fillna(0.0, ["k"]),
         f"{scratch}/strength",
     )
-    assign = materialize(nodes.select("node", F.col("node").alias("comm")), f"{scratch}/assign-0")
+    assign = materialize(start.select("node", "comm"), f"{scratch}/assign-0")
     q = _modularity(pairs, assign, strength, m)
     nbr = pairs.where(F.col("a") != F.col("b"))
     nbr = nbr.select(F.col("a").alias("i"), F.col("b").alias("j"), "w").unionByName(
         nbr.select(F.col("b").alias("i"), F.col("a").alias("j"), "w")
     )
-    start, stale = q, 0
+    first, careful = q, False
     for r in count(1):
         tot = strength.join(assign, "node").groupBy("comm").agg(F.sum("k").alias("tot"))
         own = assign.select(F.col("node").alias("i"), F.col("comm").alias("own"))
@@ -81,23 +95,26 @@ def _local_moves(pairs: DataFrame, nodes: DataFrame, m: float, seed: int, scratc
             .where(F.col("gain") > tol)
         )
         mover = F.pmod(F.xxhash64(F.lit(seed), F.lit(r), F.col("i")), F.lit(2)) == 0
-        best = (
-            scored.where(mover)
+        offers = (
+            (scored if careful else scored.where(mover))
             .groupBy("i")
-            .agg(F.max_by("c", F.struct(F.col("gain"), -F.xxhash64("c"))).alias("to"))
+            .agg(F.max(F.struct(F.col("gain"), (-F.xxhash64("c")).alias("h"), F.col("c").alias("to"))).alias("best"))
+            .select("i", "best.to", "best.gain")
         )
-        proposal = assign.join(best.withColumnRenamed("i", "node"), "node", "left").select(
+        if careful:
+            offers = _without_conflicts(offers.join(own, "i"))
+        proposal = assign.join(offers.select(F.col("i").alias("node"), "to"), "node", "left").select(
             "node", F.coalesce("to", "comm").alias("comm")
         )
         proposal = materialize(proposal, f"{scratch}/assign-{r}")
         q_new = _modularity(pairs, proposal, strength, m)
-        stale = 0 if q_new > q + min_gain else stale + 1
+        pays = q_new > q + min_gain
         if q_new > q + tol:
             assign, q = proposal, q_new
-        # Two rounds in a row give every node its turn.
-        if stale == 2:
+        if careful and not pays:
             break
-    return assign, q - start
+        careful = not pays
+    return assign, q - first
 
 
 def communities(
@@ -105,39 +122,35 @@ def communities(
 ) -> DataFrame:
     """node_id, community_id (bigint, numbered by smallest member) maximising weighted modularity.
 
-    Rounds go on while two of them in a row still raise modularity by
-    ``min_gain``, and levels while contraction makes further moves pay.
+    Rounds go on while they still raise modularity by ``min_gain``, and so does
+    the turn between single nodes and whole communities.
     """
     spark = nodes.sparkSession
     scratch = new_scratch(spark, "communities")
     a = F.least("source", "target")
     b = F.greatest("source", "target")
     pairs = materialize(
-        edges.groupBy(a.alias("a"), b.alias("b")).agg(F.sum("weight").cast("double").alias("w")), f"{scratch}/pairs-0"
+        edges.groupBy(a.alias("a"), b.alias("b")).agg(F.sum("weight").cast("double").alias("w")), f"{scratch}/pairs"
     )
     m = pairs.agg(F.sum("w")).first()[0] or 0.0
-    members = materialize(nodes.select("node_id", F.col("node_id").alias("node")).distinct(), f"{scratch}/members-0")
-    if m > 0:
-        level_nodes = members.select("node").distinct()
-        for level in count():
-            assign, gain = _local_moves(
-                pairs, level_nodes, m, seed + level, f"{scratch}/level-{level}", tol, min_gain
-            )
-            if gain == 0:
-                break
-            members = materialize(
-                members.join(assign, "node").select("node_id", F.col("comm").alias("node")), f"{scratch}/members-{level + 1}"
-            )
-            ca = assign.select(F.col("node").alias("a"), F.col("comm").alias("x"))
-            cb = assign.select(F.col("node").alias("b"), F.col("comm").alias("y"))
-            pairs = materialize(
-                pairs.join(ca, "a").join(cb, "b")
-                .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.sum("w").alias("w")),
-                f"{scratch}/pairs-{level + 1}",
-            )
-            if gain < min_gain:
-                break
-            level_nodes = assign.select(F.col("comm").alias("node")).distinct()
+    members = materialize(nodes.select(F.col("node_id").alias("node"), F.col("node_id").alias("comm")).distinct(), f"{scratch}/members")
+    for turn in count() if m > 0 else ():
+        members, _ = _local_moves(pairs, members, m, seed + 2 * turn, f"{scratch}/nodes-{turn}", tol, min_gain)
+        ca = members.select(F.col("node").alias("a"), F.col("comm").alias("x"))
+        cb = members.select(F.col("node").alias("b"), F.col("comm").alias("y"))
+        merged = materialize(
+            pairs.join(ca, "a").join(cb, "b")
+            .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.sum("w").alias("w")),
+            f"{scratch}/pairs-{turn}",
+        )
+        whole = members.select(F.col("comm").alias("node"), "comm").distinct()
+        whole, gain = _local_moves(merged, whole, m, seed + 2 * turn + 1, f"{scratch}/whole-{turn}", tol, min_gain)
+        if gain > 0:
+            whole = whole.select(F.col("node").alias("comm"), F.col("comm").alias("to"))
+            members = materialize(members.join(whole, "comm").select("node", F.col("to").alias("comm")), f"{scratch}/members-{turn}")
+        if gain < min_gain:
+            break
+    members = members.select(F.col("node").alias("node_id"), F.col("comm").alias("node"))
     smallest = members.groupBy("node").agg(F.min("node_id").alias("first"))
     numbered = global_rank(smallest, [F.asc("first")], name="_r").select(
         "node", (F.col("_r") - 1).cast("bigint").alias("community_id")

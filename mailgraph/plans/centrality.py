@@ -150,11 +150,17 @@ def layout_meta_row(placed: DataFrame, nodes: DataFrame, algorithm: str = "sprin
     )
 
 
-def layout_meta(spark: SparkSession, folder: str, limit: int = 50000) -> DataFrame:
-    """Meta row of the map: min(50,000, nodes) placed, whether sampled, algorithm name."""
+def write_layout_meta(placed: DataFrame, nodes: DataFrame, path: str) -> None:
+    """Write the map's meta row with the time of the run."""
+    layout_meta_row(placed, nodes).withColumn("run_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def layout_meta(spark: SparkSession, folder: str, limit: int = 50000, out: str | None = None) -> DataFrame:
+    """Write the meta row of a map of up to 50,000 nodes and return it: nodes placed, whether sampled, algorithm name."""
     g = mail_graph(spark, folder)
-    placed = g.nodes.select("node_id").orderBy("node_id").limit(limit)
-    return layout_meta_row(placed, g.nodes)
+    out = out or new_scratch(spark, "layout-meta")
+    write_layout_meta(g.nodes.select("node_id").orderBy("node_id").limit(limit), g.nodes, out)
+    return spark.read.parquet(out).drop("run_at")
 
 
 LAYOUT_META_SQL = GRAPH_SQL_PREFIX + """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mailgraph.functions.text import strip_ws
 from mailgraph.operators import community, features as feat_ops, reports, risk
 from mailgraph.operators.anomaly import dbscan_volume_sentiment
+from mailgraph.operators.growing_model import accuracy_by_month, predict_from_earlier_months
 from mailgraph.operators.isolation import isolation_scores
 from mailgraph.plans.centrality import influencers, node_metrics
 from mailgraph.plans.graph_build import MailGraph, graph_from_messages, stored_graph, stored_mail_graph
@@ -59,7 +60,7 @@ def monthly_insights(scored: DataFrame, g: MailGraph, metrics: DataFrame, seed:
         # The carried-forward logistic model and the per-month trees are independent.
         lr, gb = run_concurrently(
             lambda: materialize(risk.logistic_risk(base, RISK_FEATURES), new_scratch(spark, "logistic-out")),
-            lambda: risk.boosted_risk(base, RISK_FEATURES, seed=seed),
+            lambda: risk.boosted_risk(base, RISK_FEATURES),
         )
         return base, lr, gb
 
@@ -139,13 +140,43 @@ def strain_label_model(spark: SparkSession, folder: str) -> DataFrame:
     labels = latest_labels(read_table(spark, folder, "risk_labels"))
     cols = ["volume", "avg_sentiment", "indegree", "outdegree", "clustering_coeff"]
     model_in = feats.select("month", F.col("node_key").alias("node_id"), F.col("node_id").alias("sender"), *cols)
-    out = risk.strain_model(model_in, labels, cols)
-    return out.join(model_in.select("month", "node_id", "sender"), ["month", "node_id"]).select(
-        "month", F.col("sender").alias("node_id"), "strain_prob", "strain_label", "strained"
+    out = risk.strain_model(model_in, labels, cols, keep=("sender",))
+    return out.select("month", F.col("sender").alias("node_id"), "strain_prob", "strain_label", "strained")
+
+
+def strain_examples(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled sender-months that sent mail, with features from that month's messages alone.
+
+    Columns: month, node_id (trimmed, lower case), label and the features:
+    ``busy`` (logarithm of the message count), ``tone`` (mean score), ``low`` (share
+    of messages with a negative tone) and ``spread`` (of the scores).
+    """
+    tone = F.coalesce(F.col("compound"), F.lit(0.0))
+    sent = feat_ops.dated_senders(scored, ("compound",)).groupBy("month", F.lower("node_id").alias("node_id")).agg(
+        F.log1p(F.count("*")).alias("busy"), F.avg(tone).alias("tone"),
+        F.avg((tone <= -0.05).cast("double")).alias("low"), F.stddev_pop(tone).alias("spread"),
     )
+    return sent.join(latest_labels(labels).withColumnRenamed("strained", "label"), ["month", "node_id"])
+
+
+def sender_month_strain_eval(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How well strain is predicted in each month after learning from earlier months only; the predictions are written."""
+    messages = read_messages(spark, folder, ["date", "sender", "subject", "body"])
+    scored = scored_message_table(messages, read_table(spark, folder, "lexicon"))
+    examples = materialize(strain_examples(scored, read_table(spark, folder, "risk_labels")), new_scratch(spark, "strain-examples"))
+    predictions = predict_from_earlier_months(examples, ["busy", "tone", "low", "spread"])
+    return accuracy_by_month(materialize(predictions, out or new_scratch(spark, "strain-predictions")))
 
 
 def community_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Communities of correspondents by weighted modularity, numbered by smallest member."""
     g = stored_mail_graph(spark, folder)
     return community.communities(g.nodes, g.edges)
+
+
+def community_quality(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The modularity of the communities that are found and their number; the grouping is written, one row per node."""
+    g = stored_mail_graph(spark, folder)
+    grouping = materialize(community.communities(g.nodes, g.edges), out or new_scratch(spark, "communities"))
+    found = grouping.select("community_id").distinct().count()
+    return spark.createDataFrame([(community.modularity(g.edges, grouping), found)], "modularity double, communities long")

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailgraph.session import child_names, path_exists, remove_own_folder
 
@@ -19,30 +20,28 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
     staged rows when the next one starts, so a restart gives the same store and
     merging twice changes nothing.
     """
-    batch = batch.distinct()
-    if not path_exists(spark, store):
-        batch.write.partitionBy("month").parquet(store)
-        return spark.read.parquet(store)
+    batch, schema = batch.distinct(), batch.schema
     staged = f"{store.rstrip('/')}_staging"
     for name in child_names(spark, staged):
         if path_exists(spark, f"{staged}/{name}/rows/_SUCCESS") and not path_exists(spark, f"{staged}/{name}/applied"):
-            _apply(spark, f"{staged}/{name}", store)
+            _apply(spark, f"{staged}/{name}", store, schema)
+    reader = spark.read.schema(schema)  # a first load that stopped leaves a folder without rows
+    current = reader.parquet(store) if path_exists(spark, store) else spark.createDataFrame([], schema)
     own = f"{staged}/{uuid.uuid4().hex}"
-    current = spark.read.parquet(store)
     paths = batch.select("path").distinct()
     months = batch.select("month").unionAll(current.join(paths, "path", "left_semi").select("month")).distinct()
     kept = current.join(F.broadcast(months), "month", "left_semi").join(paths, "path", "left_anti")
     merged = kept.unionByName(batch.select(*current.columns)).distinct()
     months.join(merged.select("month").distinct(), "month", "left_anti").write.parquet(f"{own}/emptied")
     merged.write.partitionBy("month").parquet(f"{own}/rows")
-    _apply(spark, own, store)
+    _apply(spark, own, store, schema)
     remove_own_folder(spark, own)
-    return spark.read.parquet(store)
+    return reader.parquet(store)
 
 
-def _apply(spark: SparkSession, staged: str, store: str) -> None:
+def _apply(spark: SparkSession, staged: str, store: str, schema: StructType) -> None:
     """Put the staged months in place of the store's and mark the staged rows as applied."""
-    rows = spark.read.schema(spark.read.parquet(store).schema).parquet(f"{staged}/rows")
+    rows = spark.read.schema(schema).parquet(f"{staged}/rows")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(store)
     for row in spark.read.parquet(f"{staged}/emptied").collect():
         rows.drop("month").limit(0).write.mode("overwrite").parquet(f"{store}/month={row['month']}")
