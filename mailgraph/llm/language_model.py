@@ -4,7 +4,7 @@ Words have smoothed base probabilities from corpus-wide counts. Hidden states
 shift the probability of every word of the training texts. What the states emit
 is a table keyed by word: texts lie in blocks with a word list each, and every
 round joins the table to those lists, so no task and no driver holds the whole
-vocabulary. A text's probability is its base probability times the forward
+vocabulary. Only the most frequent words, a fixed number, travel with the tasks. A text's probability is its base probability times the forward
 recursion over the shifts.
 """
 
@@ -27,10 +27,11 @@ STATES = 8
 STATE_NAMES = [f"s{s}" for s in range(STATES)]
 FREQUENT = 65_535
 LONGEST_FREQUENT_WORD = 64
+FIRST_FREQUENT_ID = -2 - STATES
 END = b" end"  # no word has a blank
 COUNTER_WORDS = 400_000
 SEGMENT, SEGMENTS_AT_ONCE = 512, 1000
-BLOCK_TOKENS = 500_000
+BLOCK_TOKENS = 2_000_000
 PRIOR = 200.0
 FIRST_TEXTS, FIRST_ROUNDS, ROUNDS = 1000, 25, 3
 
@@ -154,7 +155,10 @@ def _first_texts(training: DataFrame, frequent: dict[bytes, int]) -> list[np.nda
 
 
 def _blocks(docs: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
-    """Rows of many texts each: their words as numbers in the block's own list, and each listed word's number in ``frequent``."""
+    """Rows of many texts each: their words as numbers in the block's own list, and each listed word's number in ``frequent``.
+
+    ``words`` spells out only those that aren't in ``frequent``.
+    """
 
     def run(batches):
         listed, texts, size = {}, [], 0
@@ -173,7 +177,7 @@ def _blocks(docs: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
     def block(listed: dict[bytes, int], texts: list[tuple]) -> pa.RecordBatch:
         doc_ids, held_out, lengths, ids = zip(*texts)
         groups = np.fromiter((frequent.get(w, len(frequent)) for w in listed), np.uint16, len(listed))
-        values = [list(listed), groups.tobytes(), doc_ids, held_out, lengths, b"".join(ids)]
+        values = [[w if w not in frequent else None for w in listed], groups.tobytes(), doc_ids, held_out, lengths, b"".join(ids)]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
 
     names = ["words", "groups", "doc_ids", "held_out", "lengths", "ids"]
@@ -184,23 +188,37 @@ def _blocks(docs: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
 
 @dataclass
 class Training:
-    """What tasks need besides the tables: ``total`` has each state's emissions, ``first`` the shifts before any were counted."""
+    """What tasks need besides the tables.
+
+    ``seen`` has the frequent words' training counts and ``common`` what the
+    states emit of them, ``total`` each state's emissions of all words, ``first`` the
+    shifts before any were counted.
+    """
 
     start: np.ndarray
     move: np.ndarray
     all_tokens: int
+    seen: np.ndarray
+    common: np.ndarray | None = None
     total: np.ndarray | None = None
     first: np.ndarray | None = None
 
     def of_block(self, block: dict, listed: pa.Table) -> tuple[HiddenMarkov, np.ndarray, np.ndarray, list[np.ndarray]]:
-        """The model over a block's word list, the words' training counts and ids, and the texts."""
-        listed = listed.sort_by("at")
-        n, word_id = listed["n"].to_numpy(), listed["word_id"].to_numpy()
+        """The model over a block's word list, the words' training counts and ids, and the texts.
+
+        ``listed`` has the rarer words. Frequent ones have ids below those of the rows for starts and moves.
+        """
+        groups, rare = np.frombuffer(block["groups"], np.uint16), listed["at"].to_numpy()
+        usual = np.flatnonzero(groups < len(self.seen))
+        n, word_id = np.zeros(len(groups), np.int64), FIRST_FREQUENT_ID - groups.astype(np.int64)
+        n[usual], n[rare], word_id[rare] = self.seen[groups[usual]], listed["n"].to_numpy(), listed["word_id"].to_numpy()
         if self.total is None:
-            shift = self.first[np.frombuffer(block["groups"], np.uint16)]
+            shift = self.first[groups]
         else:
             base = ((n + 1) / self.all_tokens)[:, None]
-            emitted = np.stack([listed[s].to_numpy() for s in STATE_NAMES], 1)
+            emitted = np.zeros((len(groups), STATES))
+            emitted[usual] = self.common[groups[usual]]
+            emitted[rare] = np.stack([listed[s].to_numpy() for s in STATE_NAMES], 1)
             shift = (emitted + PRIOR * base) / (self.total + PRIOR) / base
         texts = np.split(np.frombuffer(block["ids"], np.uint32), np.cumsum(block["lengths"])[:-1])
         return HiddenMarkov(self.start, self.move, shift), n, word_id, texts
@@ -227,13 +245,13 @@ def _counted(blocks: DataFrame, listed: DataFrame, emitted: DataFrame | None, mo
 
     counts = _with_words(blocks, listed, emitted, run, ", ".join(["word_id long", *(f"{s} double" for s in STATE_NAMES)]))
     counts = materialize(counts.groupBy("word_id").agg(*(F.sum(s).cast("float").alias(s) for s in STATE_NAMES)), path)
-    rows = np.zeros((STATES + 1, STATES))
-    for r in counts.where("word_id < 0").collect():
-        rows[-1 - r.word_id] = r[1:]
-    emitted = counts.where("word_id >= 0")
-    total = np.array(emitted.agg(*(F.coalesce(F.sum(s), F.lit(0.0)) for s in STATE_NAMES)).first(), float)
-    starts, moves = rows[-1] + 1, rows[:-1] + 0.1
-    return emitted, Training(starts / starts.sum(), moves / moves.sum(1, keepdims=True), model.all_tokens, total)
+    fixed = counts.where("word_id < 0").toPandas().to_numpy(float)  # starts, moves and frequent words
+    rows = np.zeros((STATES + 1 + len(model.seen), STATES))
+    rows[-1 - fixed[:, 0].astype(int)] = fixed[:, 1:]
+    emitted, common = counts.where("word_id >= 0"), rows[STATES + 1 :]
+    total = np.array(emitted.agg(*(F.coalesce(F.sum(s), F.lit(0.0)) for s in STATE_NAMES)).first(), float) + common.sum(0)
+    starts, moves = rows[STATES] + 1, rows[:STATES] + 0.1
+    return emitted, Training(starts / starts.sum(), moves / moves.sum(1, keepdims=True), model.all_tokens, model.seen, common, total)
 
 
 def score_texts(docs: DataFrame, held_out: Column, rounds: int = ROUNDS) -> DataFrame:
@@ -259,12 +277,12 @@ def score_texts(docs: DataFrame, held_out: Column, rounds: int = ROUNDS) -> Data
     first = first_model(_first_texts(training, frequent), base)
 
     blocks = materialize(_blocks(rows, frequent), f"{scratch}/blocks")
-    listed = blocks.select("block", F.posexplode("words").alias("at", "word")).join(counts, "word", "left")
+    listed = blocks.select("block", F.posexplode("words").alias("at", "word")).where("word is not null").join(counts, "word", "left")
     # Words outside the training texts get ids below zero, spread so that later joins deal them to all tasks.
     unseen = -1 - F.shiftrightunsigned(F.xxhash64("word"), 1)
     listed = listed.select("block", "at", F.coalesce("word_id", unseen).alias("word_id"), F.coalesce("n", F.lit(0)).alias("n"))
     listed = materialize(listed, f"{scratch}/listed")
-    emitted, model = None, Training(first.start, first.move, n + v + 1, first=first.shift)
+    emitted, model = None, Training(first.start, first.move, n + v + 1, np.array([r.n for r in top], np.int64), first=first.shift)
     for i in range(rounds):
         emitted, model = _counted(blocks, listed, emitted, model, f"{scratch}/emitted-{i}")
         if i:
