@@ -99,8 +99,7 @@ def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with word-end BPE, decode the ids again and return digests of both."""
-    file = _tokenizer("word_bpe_49k.json")
-    texts = tree_bpe.decode(tree_bpe.encode(_table(spark, folder, "documents"), file), file)
+    texts = tree_bpe.encode(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), decoded=True)
     return texts.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from mailgraph.llm.word_ids import WordIds, word_ids
 
@@ -63,14 +64,35 @@ def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
 
-def encode(docs: DataFrame, tokenizer: str, part_chars: int = PART_CHARS) -> DataFrame:
+@lru_cache(maxsize=1)
+def _tokens(tokenizer: str) -> pa.Array:
+    own = Tokenizer.from_file(tokenizer)
+    return pa.array([own.id_to_token(i) for i in range(own.get_vocab_size())], pa.string())
+
+
+def _texts(ids: pa.ListArray, tokenizer: str) -> pa.Array:
+    """The tokens of each list joined by blanks; null stays null."""
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), _tokens(tokenizer).take(ids.flatten()))
+    return pc.if_else(ids.is_valid(), pc.binary_join(lists, " "), None)
+
+
+def encode(docs: DataFrame, tokenizer: str, part_chars: int = PART_CHARS, decoded: bool = False) -> DataFrame:
     """One row per document: doc_id and ids, as the tokenizers library encodes the whole text without special tokens.
 
     ``tokenizer`` is a file whose model drops white space. Null text is empty
     and has no ids. Repeated rows and null ids stay separate rows; other columns
     are not read. Texts above ``part_chars`` characters are encoded in parts by
-    several tasks and joined by one task for each text.
+    several tasks and joined by one task for each text. With ``decoded``, the tasks
+    that have the ids also turn them back into ``text``, as ``decode`` does.
     """
+    names = ["doc_id", "ids", "text"] if decoded else ["doc_id", "ids"]
+    result = f"{SCHEMA}, text string" if decoded else SCHEMA
+
+    def columns(doc_ids: pa.Array, ids: list[np.ndarray]) -> list[pa.Array]:
+        lists = _id_lists(ids)
+        return [doc_ids, lists, _texts(lists, tokenizer)] if decoded else [doc_ids, lists]
+
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     long = F.length("text") > part_chars
 
@@ -78,7 +100,7 @@ def encode(docs: DataFrame, tokenizer: str, part_chars: int = PART_CHARS) -> Dat
         encoder = word_ids(tokenizer, blank_leads=False)
         for batch in batches:
             ids = [_ids(encoder, t.as_py()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _id_lists(ids)], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays(columns(batch.column("doc_id"), ids), names)
 
     def cut(batches):
         for batch in batches:
@@ -100,18 +122,12 @@ def encode(docs: DataFrame, tokenizer: str, part_chars: int = PART_CHARS) -> Dat
         table = table.sort_by("place")
         ids = [np.array(i.values, np.int32) for i in table["ids"]]
         ids = join_tree(table["part"].to_pylist(), ids, word_ids(tokenizer, blank_leads=False))
-        return pa.table([table["doc_id"].slice(0, 1).combine_chunks(), _id_lists([ids])], ["doc_id", "ids"])
+        return pa.table(columns(table["doc_id"].slice(0, 1).combine_chunks(), [ids]), names)
 
     schema = "row long, doc_id long, place int, part string"
     parts = rows.where(long).withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, schema)
     parts = parts.repartition("row", "place").mapInArrow(encode_parts, f"{schema}, ids array<int>")
-    return rows.where(~long).mapInArrow(whole, SCHEMA).unionAll(parts.groupBy("row").applyInArrow(joined, SCHEMA))
-
-
-@lru_cache(maxsize=1)
-def _tokens(tokenizer: str) -> pa.Array:
-    own = word_ids(tokenizer, blank_leads=False).tokenizer
-    return pa.array([own.id_to_token(i) for i in range(own.get_vocab_size())], pa.string())
+    return rows.where(~long).mapInArrow(whole, result).unionAll(parts.groupBy("row").applyInArrow(joined, result))
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -122,12 +138,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def run(batches):
-        tokens = _tokens(tokenizer)
         for batch in batches:
-            ids = batch.column("ids")
-            counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), tokens.take(ids.flatten()))
-            text = pc.if_else(ids.is_valid(), pc.binary_join(lists, " "), None)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, text], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _texts(batch.column("ids"), tokenizer)], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, f"{SCHEMA}, text string")

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from mailgraph.llm.memo import Memo
 
-MEMO_BYTES, PART_BYTES = 112 << 20, 64 << 20
+MEMO_BYTES, PART_BYTES = 96 << 20, 40 << 20
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
 # One word of Latin-1 letters with ASCII punctuation behind it: the tokenizer cuts it there and nowhere else.

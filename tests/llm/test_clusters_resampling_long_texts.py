@@ -161,6 +161,7 @@ def test_encoding_in_parts_equals_whole_texts(spark):
     known.encode_special_tokens = True
     for part_chars in (7, 64, tree_bpe.PART_CHARS):
         rows = tree_bpe.decode(tree_bpe.encode(docs, WORD_BPE, part_chars), WORD_BPE).collect()
+        assert sorted(map(str, tree_bpe.encode(docs, WORD_BPE, part_chars, decoded=True).collect())) == sorted(map(str, rows))
         assert len(rows) == len(texts) + 1
         for r in rows:
             ids = known.encode("a null id " * 9 if r.doc_id is None else texts[r.doc_id] or "", add_special_tokens=False).ids
