@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RIDGE = 1e-3
+PRIOR_ROWS = 20  # how many rows the assumption that a feature has no effect is worth
 
 
 def _weights(sums: np.ndarray, rows: int, positive: int) -> list[float]:
@@ -21,7 +21,8 @@ def _weights(sums: np.ndarray, rows: int, positive: int) -> list[float]:
     k = sums.shape[1]
     if positive in (0, rows):
         return [float(positive > 0)] + [0.0] * (k - 1)
-    return np.linalg.solve(sums[:k] + RIDGE * rows * np.diag([0.0] + [1.0] * (k - 1)), sums[k]).tolist()
+    spread = np.diag(sums)[1:] / rows - (sums[0, 1:] / rows) ** 2
+    return np.linalg.solve(sums[:k] + np.diag([0.0, *(PRIOR_ROWS * spread.clip(1e-6))]), sums[k]).tolist()
 
 
 def predict_from_earlier_months(examples: DataFrame, columns: Sequence[str], label: str = "label") -> DataFrame:
