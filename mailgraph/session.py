@@ -70,9 +70,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
     This cuts the lineage of iterative plans, survives executor loss (the data
     lives in the shared folder, not on one executor) and gives the optimizer
-    real table sizes instead of compounded estimates.
+    real table sizes instead of compounded estimates. Shuffle files go as soon
+    as the table is written, so long loops don't fill the executors' disks.
     """
-    df.write.mode("overwrite").parquet(path)
+    with session_conf(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
