@@ -1,11 +1,12 @@
 """A hidden Markov language model trained by Baum-Welch over all training texts.
 
 Words have smoothed base probabilities from corpus-wide counts. Hidden states
-shift the probability of every word of the training texts. What the states emit
-is a table keyed by word: texts lie in blocks with a word list each, and every
-round joins the table to those lists, so no task and no driver holds the whole
-vocabulary. Only the most frequent words, a fixed number, travel with the tasks. A text's probability is its base probability times the forward
-recursion over the shifts.
+shift the probability of every word of the training texts. Texts lie in blocks
+with a word list each. What the states emit of the most frequent words, a fixed
+number, travels with the tasks; of words that one block alone holds it stays
+with that block; of all others it is a table keyed by word, which every round joins to the
+lists. So no task and no driver holds the whole vocabulary. A text's
+probability is its base probability times the forward recursion over the shifts.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailgraph.llm.shingles import words
@@ -27,13 +29,14 @@ STATES = 8
 STATE_NAMES = [f"s{s}" for s in range(STATES)]
 FREQUENT = 65_535
 LONGEST_FREQUENT_WORD = 64
-FIRST_FREQUENT_ID = -2 - STATES
+STARTS_ID, KEPT_ID = -1 - STATES, -2 - STATES  # ids of the rows of starts and of what the blocks' own words take
+FIRST_FREQUENT_ID = KEPT_ID - 1
 END = b" end"  # no word has a blank
 COUNTER_WORDS = 400_000
 SEGMENT, SEGMENTS_AT_ONCE = 512, 1000
 BLOCK_TOKENS = 2_000_000
 PRIOR = 200.0
-FIRST_TEXTS, FIRST_ROUNDS, ROUNDS = 1000, 25, 3
+FIRST_TEXTS, FIRST_SEGMENTS, FIRST_ROUNDS, ROUNDS = 1000, 2000, 25, 3
 
 
 @dataclass
@@ -143,15 +146,27 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _first_texts(training: DataFrame, frequent: dict[bytes, int]) -> list[np.ndarray]:
-    """A repeatable sample of texts as numbers of frequent words; all other words have one number."""
+    """A repeatable sample of segments of texts as numbers of frequent words; all other words have one number."""
 
     def run(batches):
         for batch in batches:
-            ids = [np.fromiter(map(frequent.get, [*words(t.as_py()), END], repeat(len(frequent))), np.uint16).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+            for text in batch.column("text"):
+                tokens = [*words(text.as_py()), END]
+                ids = np.fromiter(map(frequent.get, tokens, repeat(len(frequent))), np.uint16, len(tokens))
+                parts = [ids[a : a + SEGMENT].tobytes() for a in range(0, len(ids), SEGMENT)]
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["ids"])
 
     sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(FIRST_TEXTS).select("text")
-    return [np.frombuffer(r.ids, np.uint16) for r in sample.mapInArrow(run, "ids binary").collect()]
+    segments = sample.mapInArrow(run, "ids binary").orderBy(F.xxhash64("ids"), "ids").limit(FIRST_SEGMENTS)
+    return [np.frombuffer(r.ids, np.uint16) for r in segments.collect()]
+
+
+def packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes())
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
 
 
 def _blocks(docs: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
@@ -166,7 +181,7 @@ def _blocks(docs: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
             for doc_id, held_out, text in zip(*(batch.column(c) for c in ("doc_id", "held_out", "text"))):
                 tokens = [*words(text.as_py()), END]
                 ids = np.fromiter((listed.setdefault(w, len(listed)) for w in tokens), np.uint32, len(tokens))
-                texts.append((doc_id.as_py(), held_out.as_py(), len(tokens), ids.tobytes()))
+                texts.append((doc_id.as_py(), held_out.as_py(), len(tokens), ids))
                 size += len(tokens)
                 if size >= BLOCK_TOKENS:
                     yield block(listed, texts)
@@ -177,7 +192,7 @@ def _blocks(docs: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
     def block(listed: dict[bytes, int], texts: list[tuple]) -> pa.RecordBatch:
         doc_ids, held_out, lengths, ids = zip(*texts)
         groups = np.fromiter((frequent.get(w, len(frequent)) for w in listed), np.uint16, len(listed))
-        values = [[w if w not in frequent else None for w in listed], groups.tobytes(), doc_ids, held_out, lengths, b"".join(ids)]
+        values = [[w if w not in frequent else None for w in listed], packed(groups), doc_ids, held_out, lengths, packed(np.concatenate(ids))]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
 
     names = ["words", "groups", "doc_ids", "held_out", "lengths", "ids"]
@@ -203,55 +218,102 @@ class Training:
     total: np.ndarray | None = None
     first: np.ndarray | None = None
 
-    def of_block(self, block: dict, listed: pa.Table) -> tuple[HiddenMarkov, np.ndarray, np.ndarray, list[np.ndarray]]:
-        """The model over a block's word list, the words' training counts and ids, and the texts.
-
-        ``listed`` has the rarer words. Frequent ones have ids below those of the rows for starts and moves.
-        """
-        groups, rare = np.frombuffer(block["groups"], np.uint16), listed["at"].to_numpy()
+    def of_block(self, block: dict, told: pa.Table) -> BlockModel:
+        """The model over a block's word list. ``told`` has the words it shares with other blocks and what it kept of its own."""
+        groups, n = unpacked(block["groups"], np.uint16), unpacked(block["seen"], np.int64).copy()
+        shared = told.filter(told["at"].is_valid())
+        at, word_id = shared["at"].to_numpy(), np.zeros(len(groups), np.int64)
         usual = np.flatnonzero(groups < len(self.seen))
-        n, word_id = np.zeros(len(groups), np.int64), FIRST_FREQUENT_ID - groups.astype(np.int64)
-        n[usual], n[rare], word_id[rare] = self.seen[groups[usual]], listed["n"].to_numpy(), listed["word_id"].to_numpy()
+        n[usual], word_id[usual], word_id[at] = self.seen[groups[usual]], FIRST_FREQUENT_ID - groups[usual].astype(np.int64), shared["word_id"].to_numpy()
+        own = n > 0
+        own[usual] = own[at] = False
+        own = np.flatnonzero(own)
         if self.total is None:
             shift = self.first[groups]
         else:
             base = ((n + 1) / self.all_tokens)[:, None]
             emitted = np.zeros((len(groups), STATES))
             emitted[usual] = self.common[groups[usual]]
-            emitted[rare] = np.stack([listed[s].to_numpy() for s in STATE_NAMES], 1)
+            emitted[at] = np.stack([shared[s].to_numpy() for s in STATE_NAMES], 1)
+            for kept in told["kept"].drop_null().to_pylist():
+                emitted[own] = unpacked(kept, np.float16).reshape(-1, STATES) * n[own, None].astype(float)
             shift = (emitted + PRIOR * base) / (self.total + PRIOR) / base
-        texts = np.split(np.frombuffer(block["ids"], np.uint32), np.cumsum(block["lengths"])[:-1])
-        return HiddenMarkov(self.start, self.move, shift), n, word_id, texts
+        texts = np.split(unpacked(block["ids"], np.uint32), np.cumsum(block["lengths"])[:-1])
+        return BlockModel(HiddenMarkov(self.start, self.move, shift), n, word_id, own, texts)
+
 
+@dataclass
+class BlockModel:
+    """A block's texts and, for each word of its list, the model, training count and id; ``own`` are words no other block holds."""
 
-def _with_words(blocks: DataFrame, listed: DataFrame, emitted: DataFrame | None, run, schema: str) -> DataFrame:
-    """Call ``run`` on each block and its word list with what the states emit of those words."""
-    if emitted is not None:
-        listed = listed.join(emitted, "word_id", "left").fillna(0.0, STATE_NAMES)
-    return blocks.drop("words").groupBy("block").cogroup(listed.groupBy("block")).applyInArrow(run, schema)
+    hidden: HiddenMarkov
+    seen: np.ndarray
+    word_id: np.ndarray
+    own: np.ndarray
+    texts: list[np.ndarray]
 
 
-def _counted(blocks: DataFrame, listed: DataFrame, emitted: DataFrame | None, model: Training, path: str) -> tuple[DataFrame, Training]:
-    """One round of Baum-Welch over all training texts: what the states emit, by word, and the next model."""
+def _with_counts(blocks: DataFrame, counts: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The blocks with their words' training counts, and (block, at, word_id) of rarer words that several blocks hold."""
+    listed = blocks.select("block", F.posexplode("words").alias("at", "word")).where("word is not null").join(counts, "word")
+    holders = F.count("*").over(Window.partitionBy("word"))
+    listed = materialize(listed.select("block", "at", "n", F.when(holders > 1, F.col("word_id")).alias("word_id")), f"{scratch}/listed")
 
     def run(block: pa.Table, own: pa.Table) -> pa.Table:
+        seen = np.zeros(len(unpacked(block["groups"][0].as_py(), np.uint16)), np.int64)
+        seen[own["at"].to_numpy()] = own["n"].to_numpy()
+        return block.append_column("seen", pa.array([packed(seen)], pa.binary()))
+
+    rows = blocks.drop("words")
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*rows.dtypes, ("seen", "binary")])
+    counted = rows.groupBy("block").cogroup(listed.select("block", "at", "n").groupBy("block")).applyInArrow(run, schema)
+    return materialize(counted, f"{scratch}/counted"), listed.where("word_id is not null").select("block", "at", "word_id")
+
+
+def _with_words(blocks: DataFrame, shared: DataFrame, emitted: DataFrame | None, kept: DataFrame | None, run, schema: str) -> DataFrame:
+    """Call ``run`` on each block and what the states emit of its rarer words."""
+    if emitted is None:
+        told = shared.withColumn("kept", F.lit(None).cast("binary"))
+    else:
+        told = shared.join(emitted, "word_id", "left").fillna(0.0, STATE_NAMES).unionByName(kept, allowMissingColumns=True)
+    return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(run, schema)
+
+
+def _counted(
+    blocks: DataFrame, shared: DataFrame, emitted: DataFrame | None, kept: DataFrame | None, model: Training, path: str
+) -> tuple[DataFrame, DataFrame, Training]:
+    """One round of Baum-Welch over all training texts: what the states emit by word and by block, and the next model."""
+
+    def run(block: pa.Table, told: pa.Table) -> pa.Table:
         block = block.to_pylist()[0]
-        hidden, _, word_id, texts = model.of_block(block, own)
-        starts, moves, emissions = expected_counts(hidden, [t for t, out in zip(texts, block["held_out"]) if not out])
+        part = model.of_block(block, told)
+        starts, moves, emissions = expected_counts(part.hidden, [t for t, out in zip(part.texts, block["held_out"]) if not out])
+        # Shares of a word's count fit half precision; the sums are those of the rounded shares.
+        shares = (emissions[part.own] / part.seen[part.own, None]).astype(np.float16)
+        takes = part.seen[part.own].astype(float) @ shares.astype(float)
+        emissions[part.own] = 0
         used = np.flatnonzero(emissions.any(1))
-        rows = np.concatenate([emissions[used], moves, starts[None]])
-        ids = np.concatenate([word_id[used], -1 - np.arange(STATES + 1)])
-        return pa.table([pa.array(ids, pa.int64()), *(pa.array(c) for c in rows.T)], ["word_id", *STATE_NAMES])
-
-    counts = _with_words(blocks, listed, emitted, run, ", ".join(["word_id long", *(f"{s} double" for s in STATE_NAMES)]))
-    counts = materialize(counts.groupBy("word_id").agg(*(F.sum(s).cast("float").alias(s) for s in STATE_NAMES)), path)
-    fixed = counts.where("word_id < 0").toPandas().to_numpy(float)  # starts, moves and frequent words
-    rows = np.zeros((STATES + 1 + len(model.seen), STATES))
+        rows = np.concatenate([emissions[used], moves, starts[None], takes[None]]).astype(np.float32)
+        ids = np.concatenate([part.word_id[used], -1 - np.arange(STATES), [STARTS_ID, KEPT_ID]])
+        nothing = pa.nulls(len(ids), pa.binary())
+        sums = pa.table([pa.array(ids, pa.int64()), *(pa.array(c) for c in rows.T), pa.nulls(len(ids), pa.int64()), nothing], names)
+        own = [pa.nulls(1, pa.int64()), *[pa.nulls(1, pa.float32())] * STATES, pa.array([block["block"]]), pa.array([packed(shares)])]
+        return pa.concat_tables([sums, pa.table(own, names)])
+
+    names = ["word_id", *STATE_NAMES, "block", "kept"]
+    schema = ", ".join(["word_id long", *(f"{s} float" for s in STATE_NAMES), "block long", "kept binary"])
+    parts = materialize(_with_words(blocks, shared, emitted, kept, run, schema), f"{path}/parts")
+    sums = parts.where("word_id is not null").groupBy("word_id").agg(*(F.sum(s).cast("float").alias(s) for s in STATE_NAMES))
+    sums = materialize(sums, f"{path}/sums")
+    fixed = sums.where("word_id < 0").toPandas().to_numpy(float)  # starts, moves, own words' sums and frequent words
+    rows = np.zeros((STATES + 2 + len(model.seen), STATES))
     rows[-1 - fixed[:, 0].astype(int)] = fixed[:, 1:]
-    emitted, common = counts.where("word_id >= 0"), rows[STATES + 1 :]
-    total = np.array(emitted.agg(*(F.coalesce(F.sum(s), F.lit(0.0)) for s in STATE_NAMES)).first(), float) + common.sum(0)
+    emitted, common = sums.where("word_id >= 0"), rows[STATES + 2 :]
+    total = np.array(emitted.agg(*(F.coalesce(F.sum(s), F.lit(0.0)) for s in STATE_NAMES)).first(), float)
+    total += common.sum(0) + rows[STATES + 1]
     starts, moves = rows[STATES] + 1, rows[:STATES] + 0.1
-    return emitted, Training(starts / starts.sum(), moves / moves.sum(1, keepdims=True), model.all_tokens, model.seen, common, total)
+    moved = Training(starts / starts.sum(), moves / moves.sum(1, keepdims=True), model.all_tokens, model.seen, common, total)
+    return emitted, parts.where("kept is not null").select("block", "kept"), moved
 
 
 def score_texts(docs: DataFrame, held_out: Column, rounds: int = ROUNDS) -> DataFrame:
@@ -276,28 +338,26 @@ def score_texts(docs: DataFrame, held_out: Column, rounds: int = ROUNDS) -> Data
     base[-1] = max(1 - base[:-1].sum(), 1 / (n + v + 1))
     first = first_model(_first_texts(training, frequent), base)
 
-    blocks = materialize(_blocks(rows, frequent), f"{scratch}/blocks")
-    listed = blocks.select("block", F.posexplode("words").alias("at", "word")).where("word is not null").join(counts, "word", "left")
-    # Words outside the training texts get ids below zero, spread so that later joins deal them to all tasks.
-    unseen = -1 - F.shiftrightunsigned(F.xxhash64("word"), 1)
-    listed = listed.select("block", "at", F.coalesce("word_id", unseen).alias("word_id"), F.coalesce("n", F.lit(0)).alias("n"))
-    listed = materialize(listed, f"{scratch}/listed")
-    emitted, model = None, Training(first.start, first.move, n + v + 1, np.array([r.n for r in top], np.int64), first=first.shift)
+    blocks, shared = _with_counts(materialize(_blocks(rows, frequent), f"{scratch}/blocks"), counts, scratch)
+    for done in ("blocks", "counts"):
+        remove_own_folder(docs.sparkSession, f"{scratch}/{done}")
+    emitted, kept, model = None, None, Training(first.start, first.move, n + v + 1, np.array([r.n for r in top], np.int64), first=first.shift)
     for i in range(rounds):
-        emitted, model = _counted(blocks, listed, emitted, model, f"{scratch}/emitted-{i}")
+        emitted, kept, model = _counted(blocks, shared, emitted, kept, model, f"{scratch}/round-{i}")
         if i:
-            remove_own_folder(docs.sparkSession, f"{scratch}/emitted-{i - 1}")
+            remove_own_folder(docs.sparkSession, f"{scratch}/round-{i - 1}")
 
-    def score(block: pa.Table, own: pa.Table) -> pa.Table:
+    def score(block: pa.Table, told: pa.Table) -> pa.Table:
         block = block.to_pylist()[0]
-        hidden, seen, _, texts = model.of_block(block, own)
-        logs = np.log10((seen + 1) / model.all_tokens)
-        sums = np.array([logs[t].sum() for t in texts])
-        known = [int((seen[t] > 0).sum()) for t in texts]
-        columns = [block["doc_ids"], block["held_out"], block["lengths"], known, [n] * len(texts), sums, sums + log_shift(hidden, texts) / math.log(10)]
+        part = model.of_block(block, told)
+        logs = np.log10((part.seen + 1) / model.all_tokens)
+        sums = np.array([logs[t].sum() for t in part.texts])
+        known = [int((part.seen[t] > 0).sum()) for t in part.texts]
+        scores = sums + log_shift(part.hidden, part.texts) / math.log(10)
+        columns = [block["doc_ids"], block["held_out"], block["lengths"], known, [n] * len(sums), sums, scores]
         kinds = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return _with_words(blocks, listed, emitted, score, schema)
+    return _with_words(blocks, shared, emitted, kept, score, schema)

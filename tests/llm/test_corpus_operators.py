@@ -210,6 +210,39 @@ def test_rare_words_tell_the_state(spark, monkeypatch):
     assert sum(r.score - r.base_score for r in rows) > 10 * len(rows)
 
 
+def test_blocks_share_what_states_emit(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [" ".join(f"{kind}{int(rng.paretovariate(0.5)) % 900}" for _ in range(60)) for kind in "ab" * 60]
+    scores = []
+    for block_tokens in (500, 1_000_000):
+        monkeypatch.setattr(language_model, "FREQUENT", 30)
+        monkeypatch.setattr(language_model, "BLOCK_TOKENS", block_tokens)
+        rows = language_model.score_texts(documents(spark, texts).coalesce(1), F.col("doc_id") % 7 == 2).collect()
+        scores.append([r.score for r in sorted(rows, key=lambda r: r.doc_id)])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-3)
+
+
+def test_baum_welch_counts_sum_all_paths():
+    rng = np.random.default_rng(1)
+    model = language_model.HiddenMarkov(np.array([0.3, 0.7]), rng.dirichlet(np.ones(2), 2), rng.uniform(0.5, 2, (4, 2)))
+    texts = [np.array([0, 3, 1, 3]), np.array([2]), np.array([1, 1])]
+    starts, moves, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((4, 2))
+    for text in texts:
+        paths = list(np.ndindex(*[2] * len(text)))
+        chances = np.array([
+            model.start[p[0]] * np.prod([model.move[a, b] for a, b in zip(p, p[1:])]) * np.prod([model.shift[w, s] for w, s in zip(text, p)])
+            for p in paths
+        ])
+        for path, chance in zip(paths, chances / chances.sum()):
+            starts[path[0]] += chance
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += chance
+            for w, s in zip(text, path):
+                emitted[w, s] += chance
+    for found, wanted in zip(language_model.expected_counts(model, texts), (starts, moves, emitted)):
+        assert found == pytest.approx(wanted)
+
+
 def test_forward_recursion_sums_all_paths():
     rng = np.random.default_rng(0)
     move = rng.dirichlet(np.ones(2), 2)
