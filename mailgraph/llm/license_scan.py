@@ -6,19 +6,23 @@ long as the notices they look for, so the least similarity of a window that
 holds a notice is known, and the number of bands follows from it: a notice is
 missed with a probability of at most ``MISS``. Retrieved notices are then
 checked exactly by the share of their shingles that the text has in that place.
+
+Everyday notices of a few words are too short for that. Their windows are as
+long as they are, which is one shingle, so one band finds each of them for certain.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailgraph.llm.shingles import Shingler, mix
+from mailgraph.llm.shingles import Shingler, mix, runs
 
 MISS = 0.001
 SHINGLE_WORDS = 5
@@ -76,6 +80,26 @@ NOTICES = [
     ("Artistic-2.0", "This license establishes the terms under which a given free software Package may be copied, modified, distributed, and/or redistributed"),
 ]
 
+_IDENTIFIERS = [
+    "MIT", "ISC", "0BSD", "Unlicense", "Zlib", "WTFPL", "Apache-2.0", "MPL-1.1", "MPL-2.0", "EPL-1.0", "EPL-2.0", "BSL-1.0", "CC0-1.0",
+    "Artistic-2.0", *(f"BSD-{n}-Clause" for n in (2, 3, 4)), *(name for name, *_ in _GNU), *(f"GFDL-{v}" for v in ("1.1", "1.2", "1.3")),
+    *(f"CC-{short}-{version}" for short in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
+]
+
+# Everyday notices of a few words, which a text must have as they are.
+SHORT_NOTICES = [
+    *((name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS),
+    *((name, f"{before} {name} License") for name in ("MIT", "ISC", "Zlib") for before in ("under the", "licensed under")),
+    *((name, f"{name} License Copyright") for name in ("MIT", "ISC")),
+    ("MIT", "The MIT License (MIT)"),
+    *(("Apache-2.0", wording) for wording in ("Apache 2.0 License", "under the Apache License 2.0", "under Apache 2.0")),
+    *((f"BSD-{n}-Clause", wording) for n in (2, 3, 4) for wording in (f"BSD {n}-Clause License", f"{n}-Clause BSD License")),
+    *((f"{short}-{version}", f"{before} {short}{gap}v{version.removesuffix('.0')}")
+      for short, version in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
+      for before in ("licensed under", "under the", "under the GNU") for gap in ("", " ")),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+]
+
 _SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -100,13 +124,20 @@ def telling_shingles(wording: str, shingles: np.ndarray) -> list[np.ndarray]:
 
 
 class NoticeFinder:
-    """Finds ``notices`` (name, wording) of which a text holds at least the share ``containment`` and all telling words."""
+    """Finds ``notices`` (name, wording) of which a text holds at least the share ``containment`` and all telling words.
 
-    def __init__(self, notices: list[tuple[str, str]], containment: float):
+    Those in ``short`` a text must hold word for word.
+    """
+
+    def __init__(self, notices: list[tuple[str, str]], containment: float, short: list[tuple[str, str]] = ()):
         self.shingler, self.containment = Shingler(SHINGLE_WORDS), containment
         ordered = [self.shingler.sequence(plain_words(wording)) for _, wording in notices]
         self.notices = [(name, np.unique(shingles)) for (name, _), shingles in zip(notices, ordered)]
         self.telling = [telling_shingles(wording, shingles) for (_, wording), shingles in zip(notices, ordered)]
+        self.short: dict[int, dict[int, str]] = defaultdict(dict)
+        for name, wording in short:
+            codes = self.shingler.codes(plain_words(wording))
+            self.short[len(codes)][int(runs(codes, len(codes))[0])] = name
         self.sizes: dict[int, list[int]] = defaultdict(list)
         for i, (_, shingles) in enumerate(self.notices):
             if len(shingles):
@@ -128,7 +159,8 @@ class NoticeFinder:
 
         The texts are searched as one row of shingles; only the exact check heeds where a text ends.
         """
-        parts = [self.shingler.sequence(plain_words(t)) for t in texts]
+        codes = [self.shingler.codes(plain_words(t)) for t in texts]
+        parts = [runs(c, SHINGLE_WORDS) for c in codes]
         ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
         shingles = np.concatenate(parts) if parts else np.empty(0, np.uint64)
         found: dict[tuple[int, str], tuple[float, int]] = {}
@@ -155,13 +187,30 @@ class NoticeFinder:
                     if share >= self.containment and all(np.isin(t, own).any() for t in self.telling[i]):
                         best = found.get((text, name), (0.0, 0))
                         found[text, name] = max(best, (share, -max(0, start - begin)))
+        for text, name, place in self.word_for_word(codes):
+            found.setdefault((text, name), (1.0, -place))
         return [
             (text, name, -place, share) for (text, name), (share, place) in sorted(found.items())
             if " OR " not in name or not any((text, one) in found for one in name.split(" OR "))
         ]
 
 
-def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = 0.8) -> DataFrame:
+    def word_for_word(self, texts: list[np.ndarray]) -> Iterator[tuple[int, str, int]]:
+        """(index of the text, name, first word) of each short notice in the texts' word codes."""
+        gap = np.zeros(1, np.uint64)  # keeps runs from crossing texts
+        joined = np.concatenate([part for codes in texts for part in (codes, gap)]) if texts else gap
+        starts = np.cumsum([0, *(len(codes) + 1 for codes in texts)])
+        for size, wanted in self.short.items():
+            windows = runs(joined, size)
+            for at in np.flatnonzero(np.isin(windows, np.array(list(wanted), np.uint64))).tolist():
+                text = int(np.searchsorted(starts, at, "right")) - 1
+                if name := wanted.get(int(windows[at])):
+                    yield text, name, at - int(starts[text])
+
+
+def scan_licenses(
+    docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = 0.8, short: list[tuple[str, str]] = SHORT_NOTICES
+) -> DataFrame:
     """One row for each document and licence found in its whole text: doc_id, license, word, containment.
 
     Wording that two licences share counts as "one OR other" unless the text
@@ -170,7 +219,7 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
     """
 
     def run(batches):
-        finder = NoticeFinder(notices, containment)
+        finder = NoticeFinder(notices, containment, short)
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             rows = finder.find(batch.column(1).to_pylist())
             at, names, places, shares = zip(*rows) if rows else ((), (), (), ())

@@ -25,6 +25,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def runs(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` codes; fewer codes are one run, none have none."""
+    size = min(size, len(codes))
+    if not size:
+        return codes
+    n = len(codes) - size + 1
+    total = np.full(n, size, np.uint64)
+    for i in range(size):
+        total = total * _FACTOR + codes[i : i + n]
+    return mix(total)
+
+
 class Shingler:
     """Hashes runs of ``size`` words and remembers the hashes of common words."""
 
@@ -32,17 +44,13 @@ class Shingler:
         self.size = size
         self.hashes = Memo(xxhash.xxh64_intdigest, MEMO_BYTES)
 
+    def codes(self, tokens: list[bytes]) -> np.ndarray:
+        """A hash for each word."""
+        return np.fromiter(map(self.hashes.__getitem__, tokens), np.uint64, len(tokens))
+
     def sequence(self, tokens: list[bytes]) -> np.ndarray:
         """The shingles in order. Fewer words than a shingle has are one shingle, no words none."""
-        codes = np.fromiter(map(self.hashes.__getitem__, tokens), np.uint64, len(tokens))
-        size = min(self.size, len(tokens))
-        if not size:
-            return codes
-        n = len(codes) - size + 1
-        total = np.full(n, size, np.uint64)
-        for i in range(size):
-            total = total * _FACTOR + codes[i : i + n]
-        return mix(total)
+        return runs(self.codes(tokens), self.size)
 
     def distinct(self, text: str | None) -> np.ndarray:
         """The text's set of shingles, sorted."""

@@ -307,6 +307,22 @@ def test_license_scan(spark):
     assert {(r.doc_id, r.license) for r in rows} == {(len(ODD) + 1, "MIT"), (len(ODD) + 2, "Apache-2.0")}
 
 
+def test_everyday_license_notices():
+    finder = license_scan.NoticeFinder(license_scan.NOTICES, 0.8, license_scan.SHORT_NOTICES)
+    wanted = {
+        "// SPDX-License-Identifier: MIT": "MIT", "It is licensed under the MIT License": "MIT", "MIT License\n\nCopyright (c) 2020": "MIT",
+        "This tool is licensed under GPLv3.": "GPL-3.0", "BSD 3-Clause License": "BSD-3-Clause", "Apache 2.0 license": "Apache-2.0",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0", "free under the GNU LGPL v2.1 or later": "LGPL-2.1",
+    }
+    # Made-up texts without a notice; the last two hold one only when read as a single text.
+    clean = ["she studied at MIT and has a license to teach", "apache 2", None, "", "we are under the", "MIT License"]
+    texts = [*wanted, *clean]
+    assert [(texts[i], name) for i, name, *_ in finder.find(texts)] == list(wanted.items())
+    assert finder.find([]) == []
+    place = finder.find(["a b c licensed under GPLv3"])
+    assert [(word, share) for *_, word, share in place] == [(3, 1.0)]
+
+
 def test_license_variants_are_told_apart():
     bsd = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
