@@ -1,11 +1,12 @@
 """Exact top-k search by inner product with a uniform threshold in three phases.
 
 A vector's score is a sum over slices of its components. First every block of
-candidates gives its best rows by each slice, which are scored in full; the
+candidates lists its best rows by the first slice and scores them in full; the
 k-th best of them over all blocks is a cutoff no true answer lies below. With
-the cutoff known everywhere, a row can only reach it if some slice reaches an
-equal share of it, so the second phase collects those rows and the third
-resolves their remaining slices and keeps the k best.
+the cutoff known everywhere, blocks add up slice after slice. What the slices
+still to come can add is at most the product of both vectors' lengths there, so
+pairs that can't reach the cutoff any more drop out, and only the remaining
+ones are resolved.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from mailgraph.llm.vectors import matrix, usable
 from mailgraph.session import materialize, new_scratch
 
-SLICES = 4
+SLICES, LISTED = 4, 4  # parts of a vector; rows a block scores in full for each answer wanted
+FEW, PAIRS_AT_ONCE = 1 / 16, 100_000
 BLOCK_ROWS, QUERY_ROWS = 4096, 512
 LARGEST = 1 << 28
 EXACT_IN_DOUBLE = 1 << 53
@@ -46,32 +48,55 @@ def _packed(rows: DataFrame, per_block: int) -> tuple[DataFrame, int]:
     return numbered.groupBy("block", "dims").applyInArrow(pack, BLOCK_SCHEMA), blocks
 
 
-def slice_scores(queries: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """The exact integer score of each query and row within each slice of the components."""
-    top = max(1, int(np.abs(queries).max(initial=0))) * max(1, int(np.abs(rows).max(initial=0))) * max(1, queries.shape[1])
-    kind = np.float64 if top < EXACT_IN_DOUBLE else np.int64
-    q, r = queries.astype(kind), rows.astype(kind)
-    cuts = np.linspace(0, q.shape[1], min(SLICES, max(1, q.shape[1])) + 1).astype(int)
-    return [(q[:, a:b] @ r[:, a:b].T).astype(np.int64) for a, b in zip(cuts, cuts[1:])]
-
-
-def local_lists(parts: list[np.ndarray], own: np.ndarray, cutoff: np.ndarray, ids: np.ndarray, k: int):
-    """Phase one: (query, full score, id) of the rows that head some slice's list, k at most for each query."""
-    total, n = sum(parts), own.shape[1]
-    heads = np.zeros(own.shape, bool)
-    for p in parts:
-        ranked = np.where(own, np.iinfo(np.int64).min, p)
-        np.put_along_axis(heads, np.argpartition(-ranked, min(k, n) - 1, 1)[:, :k], True, 1)
-    q, r = np.nonzero(heads & ~own)
-    return _best(q, total[q, r], ids[r], k)
-
-
-def above_cutoff(parts: list[np.ndarray], own: np.ndarray, cutoff: np.ndarray, ids: np.ndarray, k: int):
-    """Phases two and three: rows with a slice at its share of the cutoff, resolved, k at most for each query."""
-    share = np.floor(cutoff / len(parts))
-    enough = np.logical_or.reduce([p >= share[:, None] for p in parts]) & ~own
-    q, r = np.nonzero(enough)
-    total = sum(p[q, r] for p in parts)
+def slices(dims: int) -> list[tuple[int, int]]:
+    cuts = np.linspace(0, dims, min(SLICES, dims) + 1).astype(int).tolist()
+    return list(zip(cuts, cuts[1:]))
+
+
+def exact_kind(queries: np.ndarray, rows: np.ndarray) -> type:
+    """Doubles where they hold every score of these whole numbers exactly, else 64-bit integers."""
+    top = max(1, int(np.abs(queries).max(initial=0))) * max(1, int(np.abs(rows).max(initial=0))) * queries.shape[1]
+    return np.float64 if top < EXACT_IN_DOUBLE else np.int64
+
+
+def resolved(queries: np.ndarray, rows: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """The inner product of each pair (query q, row r)."""
+    parts = [(queries[q[a : a + PAIRS_AT_ONCE]] * rows[r[a : a + PAIRS_AT_ONCE]]).sum(1) for a in range(0, len(q), PAIRS_AT_ONCE)]
+    return np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)
+
+
+def local_lists(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, cutoff: np.ndarray, ids: np.ndarray, k: int):
+    """Phase one: (query, full score, id) of the best among the rows that head the list by the first slice."""
+    a, b = slices(queries.shape[1])[0]
+    first = np.where(own, -np.inf, queries[:, a:b] @ rows[:, a:b].T)
+    listed = min(k * LISTED, len(rows))
+    heads = np.argpartition(-first, listed - 1, 1)[:, :listed]
+    q, r = np.repeat(np.arange(len(queries)), listed), heads.ravel()
+    q, r = q[~own[q, r]], r[~own[q, r]]
+    return _best(q, resolved(queries, rows, q, r), ids[r], k)
+
+
+def still_open(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, cutoff: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Phase two: pairs (query, row) that can still reach the cutoff, their scores so far and the components those cover.
+
+    It ends with the last slice or once few pairs are left.
+    """
+    known, least = np.zeros(own.shape, queries.dtype), cutoff.astype(float)
+    least -= np.abs(least) * 1e-9  # room for rounding, as in the lengths below
+    for a, b in slices(queries.shape[1]):
+        known += queries[:, a:b] @ rows[:, a:b].T
+        left = [np.linalg.norm(m[:, b:].astype(float), axis=1) * (1 + 1e-9) for m in (queries, rows)]
+        reach = (known + np.outer(*left) >= least[:, None]) & ~own
+        if reach.mean() < FEW:
+            break
+    q, r = np.nonzero(reach)
+    return q, r, known[q, r].astype(np.int64), b
+
+
+def above_cutoff(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, cutoff: np.ndarray, ids: np.ndarray, k: int):
+    """Phases two and three: the remaining pairs resolved, k at most for each query."""
+    q, r, known, done = still_open(queries, rows, own, cutoff)
+    total = known + resolved(queries[:, done:], rows[:, done:], q, r) if done < queries.shape[1] else known
     kept = total >= cutoff[q]
     return _best(q[kept], total[kept], ids[r[kept]], k)
 
@@ -86,15 +111,18 @@ def _best(q: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int):
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query: query_id, rank, vec_id, score.
 
-    Components x count as floor(scale * x), at most 2**28 in size so that
-    scores fit a long. Candidates are all rows of the query's length but the
-    query's own id; ties go to the smaller id. Vectors that are null or hold a null or
+    Components x count as floor(scale * x); one beyond 2**28 in size stops the
+    search with an error, as scores might not fit a long. Candidates are all rows of the query's length but the
+    query's own id; ties go to the smaller id, and a repeated row is an answer
+    each time. A repeated query is answered once. Vectors that are null or hold a null or
     non-finite component, and rows without an id, take no part.
     """
     scratch = new_scratch(vectors.sparkSession, "top-k")
 
     def whole(x: Column) -> Column:
-        return F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x.cast("double") * scale))).cast("int")
+        number = F.floor(x.cast("double") * scale)
+        too_large = F.raise_error(F.lit(f"a vector component times {scale} is beyond {LARGEST}")).cast("int")
+        return F.when(F.abs(number) <= LARGEST, number.cast("int")).otherwise(too_large)
 
     usable_rows = F.col("vec_id").isNotNull() & usable(F.col("embedding")) & (F.size("embedding") > 0)
     rows = vectors.where(usable_rows).select(
@@ -117,7 +145,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
             for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
                 query_ids, cutoffs, ids = (np.frombuffer(row[c], "<i8") for c in ("query_ids", "cutoffs", "ids"))
                 q, x = (np.frombuffer(row[c], "<i4").reshape(-1, row["dims"]) for c in ("queries", "numbers"))
-                at, score, found = answer(slice_scores(q, x), query_ids[:, None] == ids, cutoffs, ids, k)
+                kind = exact_kind(q, x)
+                at, score, found = answer(q.astype(kind), x.astype(kind), query_ids[:, None] == ids, cutoffs, ids, k)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids[at]), pa.array(found), pa.array(score)], ["query_id", "vec_id", "score"]
                 )

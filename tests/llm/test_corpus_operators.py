@@ -182,6 +182,28 @@ def test_top_k_equals_full_ranking(spark, vectors, monkeypatch):
     assert {tuple(r) for r in rows} == want
 
 
+def test_search_answers_with_each_repeated_row(spark):
+    rows = [(0, [1.0, 0.5], 1), (0, [1.0, 0.5], 1), (3, [2.0, 1.0], 1), (3, [2.0, 1.0], 1), (4, [1.0, 0.0], 1)]
+    found = top_k.top_k(spark.createDataFrame(rows, VECTORS), F.col("vec_id") == 0, k=2).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 3, 163840), (0, 2, 3, 163840)}
+    assert top_k.top_k(spark.createDataFrame([], VECTORS), F.col("vec_id") == 0).count() == 0
+    with pytest.raises(Exception, match="beyond"):
+        top_k.top_k(spark.createDataFrame([(0, [1e9], 1)], VECTORS), F.col("vec_id") == 0).count()
+
+
+def test_search_resolves_only_what_can_reach_the_cutoff():
+    rng = np.random.default_rng(4)
+    rows = np.floor(rng.normal(0, 256, (2000, 64)))
+    queries = rows[:20] + np.floor(rng.normal(0, 20, (20, 64)))
+    scores = (queries @ rows.T).astype(np.int64)
+    cutoff = scores.max(1)  # each query has one close row
+    own = np.zeros(scores.shape, bool)
+    q, r, known, done = top_k.still_open(queries, rows, own, cutoff)
+    assert done < 64 and len(q) < scores.size / 16
+    assert set(zip(*np.nonzero(scores >= cutoff[:, None]))) <= set(zip(q, r))
+    assert (known == (queries[q, :done] * rows[r, :done]).sum(1)).all()
+
+
 def test_language_model(spark):
     rng = random.Random(5)
     texts = ODD + [" ".join(f"{kind}{rng.randrange(60)}" for _ in range(80)) for kind in "ab" * 60]
