@@ -21,31 +21,28 @@ from mailgraph.session import materialize, new_scratch
 
 SLICES, LISTED = 4, 4  # parts of a vector; rows a block scores in full for each answer wanted
 FEW, PAIRS_AT_ONCE = 1 / 16, 100_000
-BLOCK_ROWS, QUERY_ROWS = 4096, 512
+BLOCK_ROWS, QUERY_ROWS = 4096, 512  # scored at once
+BLOCK_NUMBERS = 1 << 23  # components of candidates that a task holds at a time
 LARGEST = 1 << 28
 EXACT_IN_DOUBLE = 1 << 53
 NONE = -(1 << 63)
-BLOCK_SCHEMA = "block long, dims int, ids binary, cutoffs binary, numbers binary"
 ANSWER_SCHEMA = "query_id long, vec_id long, score long"
 
 
-def _packed(rows: DataFrame, per_block: int) -> tuple[DataFrame, int]:
-    """Rows (vec_id, numbers, cutoff) packed as matrices of about ``per_block`` rows; also the number of blocks."""
-    blocks = rows.count() // per_block + 1
-    numbered = rows.select(
-        "*", F.size("numbers").alias("dims"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
-    )
+def _blocks(rows: DataFrame) -> int:
+    """Blocks that hold at most about ``BLOCK_NUMBERS`` components each, and some for every core once there are rows enough."""
+    size = rows.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.size("numbers")), F.lit(0)).alias("numbers")).first()
+    spread = min(3 * rows.sparkSession.sparkContext.defaultParallelism, size["rows"] // BLOCK_ROWS)
+    return max(size["numbers"] // BLOCK_NUMBERS, spread) + 1
 
-    def pack(table: pa.Table) -> pa.Table:
-        dims = table.column("dims")[0].as_py()
-        numbers = matrix(table.column("numbers"), dims).astype("<i4")
-        ids, cutoffs = (table.column(c).to_numpy().astype("<i8").tobytes() for c in ("vec_id", "cutoff"))
-        return pa.table({
-            "block": table.column("block")[:1], "dims": pa.array([dims], pa.int32()),
-            "ids": [ids], "cutoffs": [cutoffs], "numbers": [numbers.tobytes()],
-        })
 
-    return numbered.groupBy("block", "dims").applyInArrow(pack, BLOCK_SCHEMA), blocks
+def _runs(batch: pa.RecordBatch):
+    """The stretches of a batch with one block, length and role: (block, dims, asks), ids, cutoffs, numbers as a matrix."""
+    keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("block", "dims", "asks")])
+    cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+        part, key = batch.slice(a, b - a), tuple(keys[:, a].tolist())
+        yield key, part.column("vec_id").to_numpy(), part.column("cutoff").to_numpy(), matrix(part.column("numbers"), key[1])
 
 
 def slices(dims: int) -> list[tuple[int, int]]:
@@ -131,27 +128,41 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
         F.lit(NONE).cast("long").alias("cutoff"),
         is_query.alias("asks"),
     )
-    packed, blocks = _packed(rows.drop("asks"), BLOCK_ROWS)
-    candidates = materialize(packed.drop("cutoffs"), f"{scratch}/candidates")
+    rows = rows.withColumn("dims", F.size("numbers"))
+    candidates = materialize(rows.drop("asks"), f"{scratch}/candidates")
     queries = materialize(rows.where("asks").drop("asks").distinct(), f"{scratch}/queries")
+    blocks = _blocks(candidates)
 
     def answers(asked: DataFrame, answer) -> DataFrame:
-        """Put every query block beside every candidate block and let ``answer`` score each pair of blocks."""
-        asked = _packed(asked, QUERY_ROWS)[0].withColumnsRenamed({"ids": "query_ids", "numbers": "queries"})
+        """Deal the candidates to blocks, send every query to each block and let ``answer`` score them there.
+
+        A block's candidates come first and are held; its queries pass by.
+        """
         everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))
-        pairs = asked.withColumn("block", everywhere).join(candidates, ["block", "dims"])
+        dealt = candidates.withColumns({"block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), "asks": F.lit(False)})
+        dealt = dealt.unionByName(asked.withColumns({"block": everywhere, "asks": F.lit(True)}))
 
         def run(batches):
-            for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
-                query_ids, cutoffs, ids = (np.frombuffer(row[c], "<i8") for c in ("query_ids", "cutoffs", "ids"))
-                q, x = (np.frombuffer(row[c], "<i4").reshape(-1, row["dims"]) for c in ("queries", "numbers"))
-                kind = exact_kind(q, x)
-                at, score, found = answer(q.astype(kind), x.astype(kind), query_ids[:, None] == ids, cutoffs, ids, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[at]), pa.array(found), pa.array(score)], ["query_id", "vec_id", "score"]
-                )
-
-        return pairs.mapInArrow(run, ANSWER_SCHEMA)
+            held, of = [], None
+            for (*block, asks), ids, cutoffs, numbers in (part for batch in batches if batch.num_rows for part in _runs(batch)):
+                if block != of:
+                    held, of = [], block
+                if not asks:
+                    held += [(ids[a : a + BLOCK_ROWS], numbers[a : a + BLOCK_ROWS]) for a in range(0, len(ids), BLOCK_ROWS)]
+                    continue
+                for a in range(0, len(ids) if held else 0, QUERY_ROWS):
+                    asking, q, least = (x[a : a + QUERY_ROWS] for x in (ids, numbers, cutoffs))
+                    found = []
+                    for own_ids, x in held:
+                        kind = exact_kind(q, x)
+                        left, right = q.astype(kind, copy=False), x.astype(kind, copy=False)
+                        found.append(answer(left, right, asking[:, None] == own_ids, least, own_ids, k))
+                    at, score, ids_found = _best(*(np.concatenate(c) for c in zip(*found)), k)
+                    columns = [pa.array(asking[at]), pa.array(ids_found), pa.array(score)]
+                    yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+
+        dealt = dealt.repartition(blocks, "block").sortWithinPartitions("block", "dims", "asks")
+        return dealt.mapInArrow(run, ANSWER_SCHEMA)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     cutoffs = (

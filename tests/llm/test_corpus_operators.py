@@ -191,6 +191,11 @@ def test_search_answers_with_each_repeated_row(spark):
         top_k.top_k(spark.createDataFrame([(0, [1e9], 1)], VECTORS), F.col("vec_id") == 0).count()
 
 
+def test_search_sends_no_vectors_through_the_driver(spark, vectors, capsys):
+    top_k.top_k(spark.createDataFrame(vectors, VECTORS), F.col("vec_id") % 50 == 0).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_search_resolves_only_what_can_reach_the_cutoff():
     rng = np.random.default_rng(4)
     rows = np.floor(rng.normal(0, 256, (2000, 64)))
