@@ -8,6 +8,7 @@ from collections import deque
 import numpy as np
 import pytest
 
+from mailgraph.operators import centrality
 from mailgraph.operators.centrality import betweenness, clustering, pagerank
 from mailgraph.operators.community import communities, modularity
 
@@ -134,6 +135,26 @@ def test_betweenness_with_all_sources_equals_exact(spark):
         assert got[k] == pytest.approx(want[k], abs=1e-12)
 
 
+def test_betweenness_sources_share_rows(spark, monkeypatch):
+    """In a ring each source reaches two nodes a step: 40 rows if every source had its own, fewer if groups share them."""
+    ring = [f"n{i:02d}" for i in range(20)]
+    nodes = spark.createDataFrame([(n,) for n in ring], "node_id string")
+    edges = spark.createDataFrame([(a, b, 1) for a, b in zip(ring, ring[1:] + ring[:1])], "source string, target string, weight bigint")
+    sizes, store = {}, centrality.materialize
+
+    def counted(df, path):
+        out = store(df, path)
+        sizes[path.rsplit("/", 1)[1]] = out.count()
+        return out
+
+    monkeypatch.setattr(centrality, "materialize", counted)
+    monkeypatch.setattr(centrality, "ADJACENCY_BROADCAST_LIMIT", 0)
+    got = [r["betweenness"] for r in betweenness(nodes, edges).collect()]
+    # Of the 19 other ends of a path, a node lies inside 1 + 2 + ... + 8 pairs each way and half of the 9 opposite ones.
+    assert got == pytest.approx([2 * (36 + 9 / 2) / (19 * 18)] * 20)
+    assert sizes["level-1"] < 40
+
+
 def test_clustering_matches_brute_force(spark):
     nodes, edges = _frames(spark)
     got = {r["node_id"]: r["clustering_coeff"] for r in clustering(nodes, edges).collect()}
