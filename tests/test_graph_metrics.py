@@ -8,7 +8,7 @@ from collections import deque
 import numpy as np
 import pytest
 
-from mailgraph.operators import centrality
+from mailgraph.operators import centrality, community
 from mailgraph.operators.centrality import betweenness, clustering, pagerank
 from mailgraph.operators.community import communities, modularity
 
@@ -177,3 +177,16 @@ def test_communities_cover_every_node_and_beat_singletons(spark):
     assert [c for c, _ in sorted(smallest.items(), key=lambda kv: kv[1])] == sorted(smallest)
     singletons = nodes.select("node_id", nodes["node_id"].alias("community_id"))
     assert modularity(edges, comm) > modularity(edges, singletons)
+
+
+def test_community_rounds_send_no_tables_through_the_driver(spark, monkeypatch):
+    nodes, edges = _frames(spark)
+    plans, store = [], community.materialize
+
+    def planned(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, path)
+
+    monkeypatch.setattr(community, "materialize", planned)
+    communities(nodes, edges)
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastExchange" in p for p in plans)
