@@ -20,7 +20,7 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
     staged rows when the next one starts, so a restart gives the same store and
     merging twice changes nothing.
     """
-    batch, schema = batch.distinct(), batch.schema
+    schema = batch.schema
     staged = f"{store.rstrip('/')}_staging"
     for name in child_names(spark, staged):
         if path_exists(spark, f"{staged}/{name}/rows/_SUCCESS") and not path_exists(spark, f"{staged}/{name}/applied"):
@@ -32,7 +32,9 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
     months = batch.select("month").unionAll(current.join(paths, "path", "left_semi").select("month")).distinct()
     kept = current.join(F.broadcast(months), "month", "left_semi").join(paths, "path", "left_anti")
     merged = kept.unionByName(batch.select(*current.columns)).distinct()
-    months.join(merged.select("month").distinct(), "month", "left_anti").write.parquet(f"{own}/emptied")
+    # Whole rows are read and compared only once, to write them; months and paths alone tell the rest.
+    filled = kept.select("month").unionAll(batch.select("month")).distinct()
+    months.join(filled, "month", "left_anti").write.parquet(f"{own}/emptied")
     merged.write.partitionBy("month").parquet(f"{own}/rows")
     _apply(spark, own, store, schema)
     remove_own_folder(spark, own)

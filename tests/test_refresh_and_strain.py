@@ -36,6 +36,21 @@ def test_merge_replaces_by_path_and_reruns_change_nothing(spark):
     assert twice == once
 
 
+def test_merge_reads_whole_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    store = tempfile.mkdtemp(prefix="mailgraph-store-test-") + "/messages"
+    rows = [_msg(f"p/{i}.", "2001_05", "x") for i in range(6)]
+    batch = spark.createDataFrame(rows, MESSAGE_SCHEMA).withColumn("body", counted("body"))
+    assert merge_batch(spark, store, batch).count() == 6
+    assert read.value == 6
+
+
 def test_strain_model_held_out_accuracy(spark):
     rng = np.random.default_rng(11)
     rows, labels = [], []
