@@ -118,6 +118,12 @@ def test_pagerank_matches_power_iteration(spark):
         assert got[k] == pytest.approx(want[k], abs=1e-7)
 
 
+def test_pagerank_splits_nodes_with_very_many_links(spark, monkeypatch):
+    monkeypatch.setattr(centrality, "PIECE_LINKS", 2)
+    got = {r["node_id"]: r["pagerank"] for r in pagerank(*_frames(spark)).collect()}
+    assert got == pytest.approx(_brute_pagerank(), abs=1e-7)
+
+
 def test_exact_betweenness_matches_all_pairs(spark):
     nodes, edges = _frames(spark)
     got = {r["node_id"]: r["betweenness"] for r in betweenness(nodes, edges).collect()}
